@@ -98,4 +98,12 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    return os.path.join(base, "ordermill", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return qualify(spark, os.path.join(base, "ordermill", f"{purpose}-{uuid.uuid4().hex[:12]}"))
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path with its filesystem scheme, as Spark reports file paths."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
