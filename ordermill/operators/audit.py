@@ -86,7 +86,11 @@ def audit_feed(feed: DataFrame) -> DataFrame:
     columns of each rule the row breaks; both are empty (never NULL) for a clean row.
     disposition is remove, fix or valid from the actions of the labels carried.
     """
-    x = row_flags(flag_duplicates(with_exact_amounts(feed)))
+    return with_issue_lists(row_flags(flag_duplicates(with_exact_amounts(feed))))
+
+
+def with_issue_lists(x: DataFrame) -> DataFrame:
+    """Add the issue arrays and the disposition from the flag columns."""
     types = F.array_compact(F.array(*[F.when(F.col(c.flag), F.lit(c.label)) for c in CHECKS]))
     cols = F.array_compact(F.array(*[F.when(F.col(c.flag), F.lit(c.columns)) for c in CHECKS]))
     disposition = (F.when(_any(checks_with(REMOVE)), F.lit(REMOVE))

@@ -51,10 +51,14 @@ def mark_survivors(x: DataFrame, keys=BUSINESS_KEY) -> DataFrame:
     return x.join(winners, ROW_UID, "left").withColumn("_kept", F.col("_kept").isNotNull())
 
 
-def cleaning_outcome(feed: DataFrame) -> DataFrame:
-    """Every feed row with _drop_reason (NULL for rows that are kept)."""
+def cleaning_outcome(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Every feed row with _drop_reason (NULL for rows that are kept).
+
+    `per` names columns that scope the one-row-per-key rule (for example the source file,
+    to clean each landed file on its own).
+    """
     x = with_exact_amounts(feed).withColumn("_amount_reason", amount_drop_reason())
-    survivors = mark_survivors(x.where(F.col("_amount_reason").isNull()))
+    survivors = mark_survivors(x.where(F.col("_amount_reason").isNull()), (*per, *BUSINESS_KEY))
     dropped = x.where(F.col("_amount_reason").isNotNull()) \
                .withColumn("_drop_reason", F.col("_amount_reason"))
     survivors = survivors.withColumn(
@@ -62,13 +66,13 @@ def cleaning_outcome(feed: DataFrame) -> DataFrame:
     return dropped.unionByName(survivors.drop("_kept"))
 
 
-def repair(kept: DataFrame) -> DataFrame:
+def repair(kept: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed clean rows: dates parsed (NULL when invalid), short postal codes zero-padded."""
     return conform_feed_types(kept).withColumns({
         "order_date": day_month_year(F.col("order_date")),
         "ship_date": day_month_year(F.col("ship_date")),
         "postal_code": pad_postal_code(F.col("postal_code")),
-    }).select(*TYPED_ORDER_COLUMNS, "source_file")
+    }).select(*TYPED_ORDER_COLUMNS, "source_file", *keep)
 
 
 def clean_rows(outcome: DataFrame) -> DataFrame:

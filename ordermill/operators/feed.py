@@ -71,8 +71,8 @@ def conform_feed_types(df: DataFrame) -> DataFrame:
     cols = [F.col("row_id").cast("bigint").alias("row_id")]
     for name in FEED_COLUMNS:
         cols.append(typed[name].alias(name) if name in typed else F.col(name))
-    extras = [c for c in ("source_file", "line_no", "landed_at", ROW_UID) if c in df.columns]
-    cols += [F.col(c) for c in extras]
+    known = {"row_id", *FEED_COLUMNS}
+    cols += [F.col(c) for c in df.columns if c not in known]
     out = df.select(*cols)
     if "landed_at" in out.columns:
         out = out.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))

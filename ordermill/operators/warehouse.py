@@ -38,15 +38,16 @@ def next_batch_seq(staging: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def as_staging_rows(clean: DataFrame, batch_seq: int, loaded_at: dt.datetime,
+def as_staging_rows(clean: DataFrame, batch_seq: int | Column, loaded_at: dt.datetime,
                     source_month: str | None = None) -> DataFrame:
     """Clean feed rows in the staging layout, stamped with file, batch time and number."""
+    seq = batch_seq if isinstance(batch_seq, Column) else F.lit(batch_seq)
     return clean.select(
         *TYPED_ORDER_COLUMNS,
         F.col("source_file").alias("source_file_name"),
         F.lit(source_month).cast("string").alias("source_month"),
         _ts(loaded_at).alias("batch_loaded_at"),
-        F.lit(batch_seq).cast("bigint").alias("batch_seq"),
+        seq.cast("bigint").alias("batch_seq"),
     )
 
 
