@@ -31,46 +31,56 @@ def conform_feed_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.conform_feed_types(normalize_null_tokens(spark, tables_dir))
 
 
+def duplicate_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the two duplicate rules (the rules that look at other rows)."""
+    return audit.flag_duplicates(feed.with_exact_amounts(merged_feed(spark, tables_dir)))
+
+
+def row_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the rules that look at one row at a time (no shuffle)."""
+    return audit.row_flags(feed.with_exact_amounts(merged_feed(spark, tables_dir)))
+
+
 def flag_duplicate_keys(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "dup_key")
+    return audit.flagged_rows(duplicate_flags(spark, tables_dir), "dup_key")
 
 
 def flag_duplicate_amounts(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "dup_amount")
+    return audit.flagged_rows(duplicate_flags(spark, tables_dir), "dup_amount")
 
 
 def flag_missing_mandatory(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "missing_mandatory")
+    return audit.flagged_rows(row_rule_flags(spark, tables_dir), "missing_mandatory")
 
 
 def flag_negative_sales(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "negative_sales")
+    return audit.flagged_rows(row_rule_flags(spark, tables_dir), "negative_sales")
 
 
 def flag_quantity_profit(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "quantity_profit")
+    return audit.flagged_rows(row_rule_flags(spark, tables_dir), "quantity_profit")
 
 
 def flag_quantity_sales(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "quantity_sales")
+    return audit.flagged_rows(row_rule_flags(spark, tables_dir), "quantity_sales")
 
 
 def flag_invalid_dates(spark, tables_dir):
-    return audit.invalid_dates(audited_feed(spark, tables_dir))
+    return audit.invalid_dates(row_rule_flags(spark, tables_dir))
 
 
 def flag_order_after_ship(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "order_after_ship")
+    return audit.flagged_rows(row_rule_flags(spark, tables_dir), "order_after_ship")
 
 
 def flag_unexpected_category(spark, tables_dir):
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "unexpected_category",
+    return audit.flagged_rows(row_rule_flags(spark, tables_dir), "unexpected_category",
                               F.lit(CATEGORY_HINT_DEFAULT).alias("hint"))
 
 
 def flag_postal_length(spark, tables_dir):
     from ordermill.functions import pad_postal_code
-    return audit.flagged_rows(audited_feed(spark, tables_dir), "bad_postal_length",
+    return audit.flagged_rows(row_rule_flags(spark, tables_dir), "bad_postal_length",
                               F.col("postal_code"),
                               pad_postal_code(F.col("postal_code")).alias("repaired"))
 

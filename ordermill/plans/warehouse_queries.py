@@ -58,14 +58,29 @@ def load_counts(spark, tables_dir):
     return wh.load_counts(_clean(spark, tables_dir), read_staging(spark, tables_dir))
 
 
-def stage_batch(warehouse: Warehouse, clean_rows: DataFrame,
-                run_time: dt.datetime = RUN_TIME) -> int:
-    """Append a cleaned batch's unseen keys to staging; returns the batch number used."""
+class ConstraintViolation(RuntimeError):
+    """Rows about to be appended break a warehouse constraint and failing was requested."""
+
+
+def stage_batch(warehouse: Warehouse, clean_rows: DataFrame, run_time: dt.datetime = RUN_TIME,
+                fail_on_violation: bool = False) -> int:
+    """Append a cleaned batch's unseen keys to staging; returns the batch number used.
+
+    The rows to append are checkpointed once, so the constraint check, the load counts
+    and the append all see the same rows. Violations and counts are recorded under the
+    warehouse's audit folder by batch number.
+    """
     staging = warehouse.read(STAGING_TABLE)
     seq = wh.next_batch_seq(staging)
-    violations = wh.constraint_violations(wh.as_staging_rows(clean_rows, seq, run_time))
-    warehouse.last_violations = violations
-    warehouse.append(STAGING_TABLE, wh.load_staging(clean_rows, staging, seq, run_time))
+    new = wh.load_staging(clean_rows, staging, seq, run_time).checkpoint(eager=True)
+    violations = wh.constraint_violations(new).withColumn("batch_seq", F.lit(seq).cast("bigint"))
+    violations.write.mode("overwrite").parquet(
+        f"{warehouse.root}/audit/constraint_violations/batch_seq={seq}")
+    counts = wh.load_counts(clean_rows, staging).withColumn("batch_seq", F.lit(seq).cast("bigint"))
+    counts.write.mode("overwrite").parquet(f"{warehouse.root}/audit/load_counts/batch_seq={seq}")
+    if fail_on_violation and violations.where(F.col("violating_rows") > 0).limit(1).count():
+        raise ConstraintViolation(f"staging batch {seq} breaks warehouse constraints")
+    warehouse.append(STAGING_TABLE, new)
     return seq
 
 

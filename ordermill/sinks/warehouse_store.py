@@ -48,7 +48,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.last_violations: DataFrame | None = None
 
     def path(self, table: str) -> str:
         layer, name = table.split(".")
