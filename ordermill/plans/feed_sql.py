@@ -50,14 +50,15 @@ def _list(idx: int) -> str:
 # Arrival order; copy_no tells apart identical repeated rows, which carry the same line.
 ARRIVAL = "landed_at, source_file, line_no, copy_no"
 
-# The audited feed: normalised text, exact numbers, parsed dates, every flag, the issue
-# lists and the disposition. Ends with a CTE named `audited`.
-AUDITED_FEED_CTE = f"""
+def audited_feed_cte(source: str = "order_lines") -> str:
+    """The audited feed: normalised text, exact numbers, parsed dates, every flag, the issue
+    lists and the disposition. Ends with a CTE named `audited`."""
+    return f"""
 WITH feed AS (
   SELECT row_id, {", ".join(_nullif(c) for c in FEED_COLUMNS)}, source_file, line_no,
          CAST(landed_at AS TIMESTAMP) AS landed_at,
          row_number() OVER (PARTITION BY source_file, line_no) AS copy_no
-  FROM order_lines
+  FROM {source}
 ), x AS (
   SELECT *, {_exact("sales")} AS sales_x, {_exact("quantity")} AS quantity_x,
          {_exact("profit")} AS profit_x, {_exact("discount")} AS discount_x,
@@ -91,8 +92,15 @@ WITH feed AS (
 )
 """
 
-# Cleaning on top of the audited feed; ends with CTEs `outcome` and `clean`.
-CLEAN_CTE = AUDITED_FEED_CTE + f"""
+
+AUDITED_FEED_CTE = audited_feed_cte()
+
+
+def clean_cte(source: str = "order_lines", per: str = "") -> str:
+    """Cleaning on top of the audited feed; ends with CTEs `outcome` and `clean`.
+
+    `per` (for example "landed_at, source_file,") scopes the one-row-per-key rule."""
+    return audited_feed_cte(source) + f"""
 , amounts AS (
   SELECT *, CASE WHEN coalesce(sales_x < 0, false) THEN 'Negative sales'
                  WHEN coalesce(quantity_x < 0 AND profit_x > 0, false) THEN 'Quantity-Profit Logic'
@@ -100,7 +108,7 @@ CLEAN_CTE = AUDITED_FEED_CTE + f"""
             END AS amount_reason
   FROM x
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY order_id, product_id
+  SELECT *, row_number() OVER (PARTITION BY {per} order_id, product_id
                                ORDER BY sales_x DESC NULLS LAST, {ARRIVAL}) AS keep_rank
   FROM amounts WHERE amount_reason IS NULL
 ), outcome AS (
@@ -118,12 +126,27 @@ CLEAN_CTE = AUDITED_FEED_CTE + f"""
          CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER)
          END AS quantity,
          TRY_CAST(round(discount_x, 4) AS DECIMAL(9,4)) AS discount,
-         TRY_CAST(round(profit_x, 2) AS DECIMAL(18,2)) AS profit, source_file
+         TRY_CAST(round(profit_x, 2) AS DECIMAL(18,2)) AS profit, source_file,
+         landed_at AS _landed_at, line_no AS _line_no, copy_no AS _copy_no
   FROM outcome WHERE kept
 )
 """
 
 
+CLEAN_CTE = clean_cte()
+
+CLEAN_COLUMNS = ("row_id, order_id, order_date, ship_date, ship_mode, customer_id, "
+                 "customer_name, segment, country, city, state, postal_code, region, product_id, "
+                 "category, sub_category, product_name, sales, quantity, discount, profit, "
+                 "source_file")
+
+
+def clean_rows_sql(source: str = "order_lines", per: str = "") -> str:
+    """A query of the clean rows of `source` (a table or a parenthesised query), with their
+    arrival as _landed_at, _line_no and _copy_no."""
+    return clean_cte(source, per) + "SELECT * FROM clean"
+
+
 def _flagged(flag: str, extra: str = "") -> str:
     return AUDITED_FEED_CTE + f"SELECT source_file, line_no, row_id{extra} FROM audited WHERE {flag}"
 
@@ -186,7 +209,7 @@ FROM (VALUES ('valid'), ('remove'), ('fix')) d(disposition)
 LEFT JOIN audited a ON a.disposition = d.disposition
 GROUP BY d.disposition
 """
-CLEAN_FEED_SQL = CLEAN_CTE + "SELECT * FROM clean"
+CLEAN_FEED_SQL = CLEAN_CTE + f"SELECT {CLEAN_COLUMNS} FROM clean"
 DROPPED_ROWS_SQL = CLEAN_CTE + """
 SELECT source_file, line_no, row_id, order_id, product_id, sales,
        coalesce(drop_reason, 'Duplicate order_id/product_id (kept highest sales)') AS drop_reason
@@ -232,3 +255,76 @@ SELECT source_file, count(*) AS total_rows, count(order_d) AS dated_rows,
          AS oldest_order_date
 FROM x GROUP BY source_file
 """
+
+NORMALIZE_NULL_TOKENS_SQL = AUDITED_FEED_CTE + """
+SELECT row_id, {cols}, source_file, line_no, landed_at FROM feed
+""".format(cols=", ".join(FEED_COLUMNS))
+CONFORM_FEED_TYPES_SQL = AUDITED_FEED_CTE + """
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
+       country, city, state, postal_code, region, product_id, category, sub_category,
+       product_name, TRY_CAST(round(sales_x, 2) AS DECIMAL(18,2)) AS sales,
+       CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER)
+       END AS quantity,
+       TRY_CAST(round(discount_x, 4) AS DECIMAL(9,4)) AS discount,
+       TRY_CAST(round(profit_x, 2) AS DECIMAL(18,2)) AS profit, source_file, line_no, landed_at
+FROM x
+"""
+AUDIT_DETAIL_SQL = AUDITED_FEED_CTE + """
+SELECT source_file, line_no, row_id, inconsistency_type, inconsistent_cols, disposition,
+       strftime(order_d, '%d-%m-%Y') AS order_date_fix,
+       strftime(ship_d, '%d-%m-%Y') AS ship_date_fix,
+       CASE WHEN length(postal_code) < 5 THEN lpad(postal_code, 5, '0') ELSE postal_code END
+         AS postal_code_fix,
+       CASE WHEN category IN ('Office Supplies', 'Furniture', 'Technology') THEN category
+            ELSE 'Check with Customer' END AS category_hint
+FROM audited
+"""
+
+# Report text per label, as in the rule catalog.
+_CATALOG = """
+(VALUES
+ ('Duplicate Rows', 'Extra duplicate rows based on order_id and product_id',
+  'Remove Duplicate Rows'),
+ ('Special Duplicates', 'Duplicate rows considering order_id, product_id, and sales',
+  'Remove Duplicate Row and share with customer'),
+ ('Missing Values', 'Mandatory columns missing values',
+  'Keep but share with customer to fill if available'),
+ ('Negative quantitys', 'Sales quantity is negative', 'Remove Row and share with customer'),
+ ('Quantity-Profit Logic', 'Quantity negative while profit positive',
+  'Remove Row and share with customer'),
+ ('quantity-Sales Logic', 'Quantity is zero but sales > 0', 'Remove Row and share with customer'),
+ ('Invalid Dates', 'Dates are not in correct format (DD-MM-YYYY)', 'Fix Format'),
+ ('Order Date After Delivery Date', 'Order date occurs after ship/delivery date',
+  'Remove Row and share with customer'),
+ ('Unexpected Category', 'Category is not in the expected set',
+  'Remove Row and share with customer'),
+ ('Postal Code Length', 'Postal code is not 5 digits', 'Fix Format')
+) AS catalog(inconsistency_type, description, suggestion)
+"""
+ISSUE_SUMMARY_SQL = ISSUE_COUNTS_CTE + f"""
+SELECT p.inconsistency_type, coalesce(catalog.description, 'Check and validate') AS description,
+       coalesce(catalog.suggestion, 'Check with Customer') AS suggestion, p.row_count,
+       p.source_file
+FROM per_label p LEFT JOIN {_CATALOG} ON catalog.inconsistency_type = p.inconsistency_type
+"""
+ISSUE_EXAMPLES_SQL = AUDITED_FEED_CTE + """
+, labeled AS (
+  SELECT *, unnest(list_distinct(inconsistency_type)) AS label FROM audited
+), ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY label ORDER BY landed_at, source_file, line_no) AS r,
+         row_number() OVER (PARTITION BY label, landed_at, source_file, line_no
+                            ORDER BY copy_no) AS c
+  FROM labeled
+)
+SELECT label AS inconsistency_type, row_id, {cols}, source_file, line_no, inconsistent_cols
+FROM ranked WHERE r <= 2 AND c = 1
+""".format(cols=", ".join(FEED_COLUMNS))
+CLEAN_AND_QUARANTINE_SQL = CLEAN_FEED_SQL
+STREAM_QUALITY_BY_FILE_SQL = QUALITY_BY_FILE_SQL
+AUDIT_LANDED_FILES_SQL = QUALITY_BY_FILE_SQL
+READ_DELIMITED_FEED_SQL = AUDITED_FEED_CTE + """
+SELECT row_id, {cols}, source_file FROM feed WHERE lower(source_file) LIKE '%.csv'
+""".format(cols=", ".join(FEED_COLUMNS))
+READ_WORKBOOK_FEED_SQL = AUDITED_FEED_CTE + """
+SELECT row_id, {cols}, source_file FROM feed WHERE lower(source_file) LIKE '%.xlsx'
+""".format(cols=", ".join(FEED_COLUMNS))

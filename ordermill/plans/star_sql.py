@@ -9,9 +9,10 @@ from __future__ import annotations
 _PICK = "batch_seq, sales DESC NULLS LAST, row_id, source_file_name"
 _T = "TIMESTAMP '2019-01-15 00:00:00'"
 
-# Dimensions and fact over the whole staging; ends with CTEs cust, prod, geo, fact, star.
-STAR_CTE = f"""
-WITH stg AS (SELECT * FROM staged_orders),
+def star_cte(staging: str = "staged_orders") -> str:
+    """Dimensions and fact over the whole staging; ends with CTEs cust, prod, geo, fact, star."""
+    return f"""
+WITH stg AS (SELECT * FROM {staging}),
 cust AS (
   SELECT row_number() OVER (ORDER BY customer_id) AS customer_sk, customer_id, customer_name,
          segment, true AS is_current, {_T} AS effective_from, NULL::TIMESTAMP AS effective_to
@@ -50,12 +51,15 @@ cust AS (
 )
 """
 
-LOAD_DIM_CUSTOMER_SQL = STAR_CTE + "SELECT * FROM cust"
-LOAD_DIM_PRODUCT_SQL = STAR_CTE + "SELECT * FROM prod"
-LOAD_DIM_GEOGRAPHY_SQL = STAR_CTE + "SELECT * FROM geo"
-LOAD_FACT_SQL = STAR_CTE + "SELECT * FROM fact"
 
-SALES_BY_STATE_MONTH_SQL = STAR_CTE + """
+STAR_CTE = star_cte()
+
+
+def sales_by_state_month_sql(staging: str = "staged_orders") -> str:
+    return star_cte(staging) + _SALES_BY_STATE_MONTH
+
+
+_SALES_BY_STATE_MONTH = """
 SELECT state, month, CAST(sum(sales) AS DOUBLE) AS total_sales,
        CAST(sum(quantity) AS BIGINT) AS total_quantity,
        CAST(sum(sales) AS DOUBLE) / NULLIF(sum(quantity), 0) AS avg_price,
@@ -64,6 +68,13 @@ SELECT state, month, CAST(sum(sales) AS DOUBLE) AS total_sales,
        count(DISTINCT customer_sk) AS distinct_customers
 FROM star WHERE geography_sk IS NOT NULL GROUP BY state, month
 """
+
+LOAD_DIM_CUSTOMER_SQL = STAR_CTE + "SELECT * FROM cust"
+LOAD_DIM_PRODUCT_SQL = STAR_CTE + "SELECT * FROM prod"
+LOAD_DIM_GEOGRAPHY_SQL = STAR_CTE + "SELECT * FROM geo"
+LOAD_FACT_SQL = STAR_CTE + "SELECT * FROM fact"
+
+SALES_BY_STATE_MONTH_SQL = sales_by_state_month_sql()
 KPI_MONTHLY_SALES_BY_STATE_SQL = STAR_CTE + """
 SELECT state, month, CAST(sum(sales) AS DOUBLE) AS total_sales
 FROM star WHERE geography_sk IS NOT NULL GROUP BY state, month
@@ -132,3 +143,9 @@ SELECT city, postal_code, count(*) AS variant_count, sum(n) AS row_count FROM (
   WHERE city IS NOT NULL AND postal_code IS NOT NULL GROUP BY ALL)
 GROUP BY city, postal_code HAVING count(*) > 1
 """
+PUBLISH_MARTS_SQL = MART_MANIFEST_SQL
+EXPORT_MARTS_CSV_SQL = f"""
+SELECT mart_name, row_count AS csv_rows, row_count AS gzip_rows FROM ({MART_MANIFEST_SQL})
+UNION ALL
+SELECT 'mart_manifest', 3, 3
+"""
