@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.ranking import dense_rank_within
+from ordermill.operators.ranking import dense_rank_within, join_null_safe
 
 
 def month_of(c: str = "order_date"):
@@ -29,14 +29,33 @@ def star(fact: DataFrame, customers: DataFrame, products: DataFrame,
             .withColumn("month", month_of()))
 
 
+def refreshed_sales_by_state_month(mart: DataFrame, fact: DataFrame, places: DataFrame,
+                                   new_fact: DataFrame) -> DataFrame:
+    """The mart after `new_fact` rows were added to `fact`: only touched groups recompute.
+
+    Groups (state, month) that the new rows touch are recomputed from all their fact rows
+    (distinct customers are not additive); every other group is kept as it is.
+    """
+    touched = (_places_joined(new_fact, places).select("state", month_of().alias("month"))
+               .distinct())
+    rows = _places_joined(fact, places).withColumn("month", month_of())
+    rows = join_null_safe(rows, touched, ["state", "month"], "left_semi")
+    kept = join_null_safe(mart, touched, ["state", "month"], "left_anti")
+    return kept.unionByName(sales_by_state_month_of(rows))
+
+
 def _places_joined(fact: DataFrame, places: DataFrame) -> DataFrame:
     return fact.join(places.select("geography_sk", "state"), "geography_sk", "inner")
 
 
 def sales_by_state_month(fact: DataFrame, places: DataFrame) -> DataFrame:
     """Per state and order month: sales, quantity, price, delivery days, profit, margin, customers."""
-    g = (_places_joined(fact, places).withColumn("month", month_of())
-         .groupBy("state", "month")
+    return sales_by_state_month_of(_places_joined(fact, places).withColumn("month", month_of()))
+
+
+def sales_by_state_month_of(rows: DataFrame) -> DataFrame:
+    """The monthly state mart from fact rows that already carry state and month."""
+    g = (rows.groupBy("state", "month")
          .agg(F.sum("sales").alias("_sales"), F.sum("quantity").alias("_qty"),
               F.avg("delivery_days").alias("avg_delivery_days"),
               F.sum("profit").alias("_profit"),

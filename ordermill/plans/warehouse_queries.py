@@ -92,19 +92,21 @@ def load_staging(spark, tables_dir, warehouse_root: str | None = None):
     return store.read(STAGING_TABLE).where(F.col("batch_seq") == seq)
 
 
-def load_dimensions_and_facts(store: Warehouse, run_time: dt.datetime = RUN_TIME) -> None:
+def load_dimensions_and_facts(store: Warehouse, run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Append unseen members and facts, all derived from the whole staging.
 
     Each step re-reads what is stored, so a run that stopped partway catches up on rerun
-    and already written members keep their keys.
+    and already written members keep their keys. Returns the appended fact rows.
     """
     staging = store.read(STAGING_TABLE)
     store.append(CUSTOMER_TABLE, wh.new_customers(staging, store.read(CUSTOMER_TABLE), run_time))
     store.append(PRODUCT_TABLE, wh.new_products(staging, store.read(PRODUCT_TABLE), run_time))
     store.append(GEOGRAPHY_TABLE, wh.new_places(staging, store.read(GEOGRAPHY_TABLE)))
-    store.append(FACT_TABLE, wh.new_facts(staging, store.read(CUSTOMER_TABLE),
-                                          store.read(PRODUCT_TABLE), store.read(GEOGRAPHY_TABLE),
-                                          store.read(FACT_TABLE)))
+    added = wh.new_facts(staging, store.read(CUSTOMER_TABLE), store.read(PRODUCT_TABLE),
+                         store.read(GEOGRAPHY_TABLE), store.read(FACT_TABLE))
+    added = added.checkpoint(eager=True)
+    store.append(FACT_TABLE, added)
+    return added
 
 
 def load_into(store: Warehouse, clean_rows: DataFrame, run_time: dt.datetime = RUN_TIME) -> int:
