@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from ordermill.operators import clean
 from ordermill.plans import etl
 from ordermill.plans.mart_queries import all_marts, staged_star
 from ordermill.plans.warehouse_queries import load_dimensions_and_facts
@@ -48,6 +47,3 @@ def publish_marts(spark: SparkSession, tables_dir: str, warehouse_root: str | No
     load_dimensions_and_facts(store)
     return etl.publish_marts(spark, store, f"{store.root}/exports")
 
-
-__all__ = ["clean", "discover_landed_files", "archive_members", "normalize_headers",
-           "clean_and_quarantine", "export_marts_csv", "publish_marts"]

@@ -7,7 +7,7 @@ the run is numbered over the whole staging.
 
 from __future__ import annotations
 
-from ordermill.plans.feed_sql import CLEAN_COLUMNS, clean_rows_sql
+from ordermill.plans.feed_sql import clean_rows_sql
 from ordermill.plans.star_sql import sales_by_state_month_sql, star_cte
 
 _T = "TIMESTAMP '2019-01-15 00:00:00'"
@@ -126,5 +126,3 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
        f"FROM staged_orders" for c, n in _LENGTHS]
     + ["SELECT 'unique', 'order_id/product_id', NULL, coalesce(sum(n), 0) FROM "
        "(SELECT count(*) AS n FROM staged_orders GROUP BY order_id, product_id HAVING n > 1)"])
-
-__all__ = ["CLEAN_COLUMNS"]

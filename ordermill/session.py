@@ -13,12 +13,14 @@ _SHIPPED: dict[int, set[str]] = {}
 def ship_code(spark: SparkSession, *packages: str) -> None:
     """Make these top-level packages importable in Python tasks (once per context).
 
-    Zips each package directory and adds it with addPyFile, as `--py-files` would; the
-    zip goes to a fresh folder under the session's shared checkpoint folder.
+    Zips each package directory in memory, writes the zip to a fresh folder under the
+    session's shared checkpoint folder and adds it with addPyFile, as `--py-files` would.
     """
     import importlib
+    import io
 
     from ordermill.sinks.warehouse_store import scratch_root
+    from ordermill.sources.fileio import open_filesystem
 
     sc = spark.sparkContext
     done = _SHIPPED.setdefault(id(sc), set())
@@ -26,23 +28,23 @@ def ship_code(spark: SparkSession, *packages: str) -> None:
     if not todo:
         return
     folder = scratch_root(spark, "pyfiles")
-    if not folder.startswith("file:"):
-        import tempfile
-        folder = tempfile.mkdtemp(prefix="ordermill-pyfiles-")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
     for name in todo:
         pkg_dir = os.path.dirname(importlib.import_module(name).__file__)
         base = os.path.dirname(pkg_dir)
-        target = os.path.join(local, f"{name}.zip")
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
             for dirpath, _, files in os.walk(pkg_dir):
                 if "__pycache__" in dirpath:
                     continue
                 for f in files:
-                    if f.endswith((".py", ".sql")):
+                    if f.endswith(".py"):
                         full = os.path.join(dirpath, f)
                         z.write(full, os.path.relpath(full, base))
+        target = f"{folder}/{name}.zip"
+        fs, inner = open_filesystem(target)
+        fs.create_dir(os.path.dirname(inner), recursive=True)
+        with fs.open_output_stream(inner) as out:
+            out.write(buf.getvalue())
         sc.addPyFile(target)
         done.add(name)
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.operators import clean
 from ordermill.operators import warehouse as wh
 from ordermill.plans import warehouse_queries as wq
 from ordermill.sinks.warehouse_store import (
-    CUSTOMER_TABLE, FACT_TABLE, GEOGRAPHY_TABLE, PRODUCT_TABLE, STAGING_TABLE, Warehouse,
-    scratch_root,
+    CUSTOMER_TABLE, FACT_TABLE, PRODUCT_TABLE, Warehouse, scratch_root,
 )
 from ordermill.sources.tables import read_merged_feed, read_staging
 
