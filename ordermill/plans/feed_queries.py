@@ -153,5 +153,11 @@ def row_id_gaps(spark, tables_dir):
     return clean.row_id_gaps(clean_feed(spark, tables_dir))
 
 
+def quarantine_by_reason(spark, tables_dir):
+    """Per file and drop reason, the rows cleaning sets aside and the sales they carry."""
+    from ordermill.operators.reconcile import quarantine_by_reason as report
+    return report(clean.cleaning_outcome(merged_feed(spark, tables_dir)))
+
+
 def drop_row_tag(df: DataFrame) -> DataFrame:
     return df.drop(ROW_UID) if ROW_UID in df.columns else df

@@ -80,3 +80,10 @@ def approx_distinct_customers(spark, tables_dir):
 def kpi_monthly_sales_by_state(spark, tables_dir):
     s = staged_star(spark, tables_dir)
     return kpi.monthly_sales_by_state(s.fact, s.places)
+
+
+def fact_reconciliation(spark, tables_dir):
+    """Per order month, staged versus fact versus mart sales over the staged orders."""
+    from ordermill.operators.reconcile import layer_reconciliation
+    s = staged_star(spark, tables_dir)
+    return layer_reconciliation(read_staging(spark, tables_dir), s.fact, s.places)

@@ -149,3 +149,16 @@ SELECT mart_name, row_count AS csv_rows, row_count AS gzip_rows FROM ({MART_MANI
 UNION ALL
 SELECT 'mart_manifest', 3, 3
 """
+FACT_RECONCILIATION_SQL = STAR_CTE + """
+, s AS (SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS staged_rows,
+               CAST(sum(sales) AS DOUBLE) AS staged_sales FROM stg GROUP BY 1),
+f AS (SELECT month, count(*) AS fact_rows, CAST(sum(sales) AS DOUBLE) AS fact_sales
+      FROM star GROUP BY 1),
+m AS (SELECT month, sum(total_sales) AS mart_sales FROM (
+        SELECT state, month, CAST(sum(sales) AS DOUBLE) AS total_sales FROM star
+        WHERE geography_sk IS NOT NULL GROUP BY state, month) GROUP BY 1)
+SELECT s.month, s.staged_rows, s.staged_sales, coalesce(f.fact_rows, 0) AS fact_rows,
+       f.fact_sales, m.mart_sales
+FROM s LEFT JOIN f ON f.month IS NOT DISTINCT FROM s.month
+       LEFT JOIN m ON m.month IS NOT DISTINCT FROM s.month
+"""
