@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import day_month_year, padded_day_month_year, pad_postal_code
-from ordermill.operators.feed import arrival, with_exact_amounts
+from ordermill.operators.feed import ARRIVAL_CODE, tag_of, with_arrival_code, with_exact_amounts
 from ordermill.operators.rules import (
     CATEGORY_HINT_DEFAULT,
     CHECKS,
@@ -34,13 +34,15 @@ def flag_duplicates(x: DataFrame) -> DataFrame:
     """Add dup_key and dup_amount: the row is not the first arrival of its key (and sales).
 
     Requires _sales_x (exact sales). The first of a key is also the first of its (key, sales)
-    group, so the key-level firsts are derived from the smaller per-amount result.
+    group, so the key-level firsts are derived from the smaller per-amount result. Both are
+    hash aggregations of the packed arrival code.
     """
     key = list(BUSINESS_KEY)
-    per_amount = (x.groupBy(*key, "_sales_x").agg(F.min(arrival()).alias("_first")))
+    x = with_arrival_code(x)
+    per_amount = x.groupBy(*key, "_sales_x").agg(F.min(ARRIVAL_CODE).alias("_first"))
     per_key = (per_amount.groupBy(*key).agg(F.min("_first").alias("_first"))
-               .select(F.col("_first")[ROW_UID].alias(ROW_UID), F.lit(True).alias("_first_key")))
-    marks = (per_amount.select(F.col("_first")[ROW_UID].alias(ROW_UID))
+               .select(tag_of(F.col("_first")).alias(ROW_UID), F.lit(True).alias("_first_key")))
+    marks = (per_amount.select(tag_of(F.col("_first")).alias(ROW_UID))
              .join(per_key, ROW_UID, "left"))
     return (x.join(marks.withColumn("_first_amount", F.lit(True)), ROW_UID, "left")
              .withColumn("dup_key", F.col("_first_key").isNull())

@@ -1,8 +1,9 @@
 """Cleaning the audited feed: amount rules, one row per key, date and postal repairs.
 
 The steps run in order and a dropped row carries the reason of the first step that drops it.
-Choosing the surviving row of a key is a grouped min over a sort struct (map-side combine);
-survivors are then picked by a join on the unique row tag, never by a window over the key.
+Choosing the surviving row of a key uses hash aggregations of exact sales and the packed
+arrival code (map-side combine, so a hot key is pre-aggregated); survivors are then picked
+by a join on the unique row tag, never by a window over the key.
 """
 
 from __future__ import annotations
@@ -11,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import day_month_year, pad_postal_code
-from ordermill.operators.feed import arrival, conform_feed_types, with_exact_amounts
+from ordermill.operators.feed import (
+    ARRIVAL_CODE, conform_feed_types, tag_of, with_arrival_code, with_exact_amounts,
+)
+from ordermill.operators.ranking import join_null_safe
 from ordermill.operators.rules import (
     DROP_DUPLICATE,
     DROP_NEGATIVE_SALES,
@@ -36,18 +40,20 @@ def amount_drop_reason() -> Column:
              .when(_true((q == 0) & (s > 0)), F.lit(DROP_QUANTITY_SALES)))
 
 
-def dedup_order() -> Column:
-    """Survivor order within a key: highest sales first, missing sales last, then arrival."""
-    s = F.col("_sales_x")
-    return F.struct(s.isNull().alias("_no_sales"), F.coalesce(-s, F.lit(0)).alias("_neg_sales"),
-                    arrival().alias("_arrival"))
-
-
 def mark_survivors(x: DataFrame, keys=BUSINESS_KEY) -> DataFrame:
-    """Add _kept: the row is the best of its key by `dedup_order` (NULL keys equal)."""
-    winners = (x.groupBy(*keys).agg(F.min(dedup_order()).alias("_best"))
-                .select(F.col("_best._arrival")[ROW_UID].alias(ROW_UID),
-                        F.lit(True).alias("_kept")))
+    """Add _kept: the row is the best of its key (NULL keys equal): highest exact sales,
+    missing sales last, then earliest arrival.
+
+    Three hash aggregations and one join of aggregated rows: the first arrival per
+    (key, sales), the highest sales per key, and the first arrival of that sales value.
+    Survivors are then marked by a join on the unique row tag.
+    """
+    keys = list(keys)
+    x = with_arrival_code(x)
+    per_amount = x.groupBy(*keys, "_sales_x").agg(F.min(ARRIVAL_CODE).alias("_first"))
+    best = per_amount.groupBy(*keys).agg(F.max("_sales_x").alias("_sales_x"))
+    winners = (join_null_safe(per_amount, best, [*keys, "_sales_x"], "left_semi")
+               .select(tag_of(F.col("_first")).alias(ROW_UID), F.lit(True).alias("_kept")))
     return x.join(winners, ROW_UID, "left").withColumn("_kept", F.col("_kept").isNotNull())
 
 
@@ -57,7 +63,8 @@ def cleaning_outcome(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     `per` names columns that scope the one-row-per-key rule (for example the source file,
     to clean each landed file on its own).
     """
-    x = with_exact_amounts(feed).withColumn("_amount_reason", amount_drop_reason())
+    x = with_arrival_code(with_exact_amounts(feed)).withColumn(
+        "_amount_reason", amount_drop_reason())
     survivors = mark_survivors(x.where(F.col("_amount_reason").isNull()), (*per, *BUSINESS_KEY))
     dropped = x.where(F.col("_amount_reason").isNotNull()) \
                .withColumn("_drop_reason", F.col("_amount_reason"))

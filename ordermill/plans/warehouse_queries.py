@@ -66,12 +66,13 @@ def stage_batch(warehouse: Warehouse, clean_rows: DataFrame, run_time: dt.dateti
                 fail_on_violation: bool = False) -> int:
     """Append a cleaned batch's unseen keys to staging; returns the batch number used.
 
-    The rows to append are checkpointed once, so the constraint check, the load counts
-    and the append all see the same rows. Violations and counts are recorded under the
+    The batch and the rows to append are checkpointed once, so the constraint check, the
+    load counts and the append all see the same rows and the batch is cleaned only once. Violations and counts are recorded under the
     warehouse's audit folder by batch number.
     """
     staging = warehouse.read(STAGING_TABLE)
     seq = wh.next_batch_seq(staging)
+    clean_rows = clean_rows.checkpoint(eager=True)
     new = wh.load_staging(clean_rows, staging, seq, run_time).checkpoint(eager=True)
     violations = wh.constraint_violations(new).withColumn("batch_seq", F.lit(seq).cast("bigint"))
     violations.write.mode("overwrite").parquet(
