@@ -57,8 +57,8 @@ def with_arrival_code(df: DataFrame) -> DataFrame:
     The code packs the file's ordinal in landing order (landing time, then file name), the
     line number and the row tag, so "first arrival of a group" is a plain min that Spark
     aggregates with a hash table instead of sorting structs. Only the file list (one row
-    per landed file) is numbered in one ordered window; it is broadcast when its counted
-    size is within MAX_BROADCAST_FILES, else joined by shuffle.
+    per landed file) is numbered in one ordered window; it is broadcast when it holds at
+    most MAX_BROADCAST_FILES files, else checkpointed and joined by shuffle.
     """
     if ARRIVAL_CODE in df.columns:
         return df
@@ -69,16 +69,16 @@ def with_arrival_code(df: DataFrame) -> DataFrame:
         "_fk": F.coalesce(F.col("source_file"), F.lit("")),
     })
     files = keyed.select("_lk", "_fk").distinct()
-    n = files.count()
-    if n >= MAX_FILES:
-        raise ValueError(f"{n} landed files exceed the arrival code's file range")
     ordinals = files.withColumn("_file_ord", F.row_number().over(Window.orderBy("_lk", "_fk")))
-    if n <= MAX_BROADCAST_FILES:
-        # a counted, bounded file list: fix it as a small local table and broadcast it
-        spark = df.sparkSession
-        side = F.broadcast(spark.createDataFrame(ordinals.collect(), ordinals.schema))
+    few = ordinals.limit(MAX_BROADCAST_FILES + 1).collect()
+    if len(few) <= MAX_BROADCAST_FILES:
+        # a bounded file list: fix it as a small local table and broadcast it
+        side = F.broadcast(df.sparkSession.createDataFrame(few, ordinals.schema))
     else:
         side = ordinals.checkpoint(eager=True)
+        n = side.count()
+        if n >= MAX_FILES:
+            raise ValueError(f"{n} landed files exceed the arrival code's file range")
     tagged = keyed.join(side, ["_lk", "_fk"]).drop("_lk", "_fk")
     code = ((F.col("_file_ord").cast("decimal(38,0)") * _power_of_two(LINE_BITS)
              + F.col("line_no")) * _power_of_two(TAG_BITS) + F.col(ROW_UID))
