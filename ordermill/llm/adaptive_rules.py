@@ -2,7 +2,7 @@
 
 Some rules have fixed limits: a text with too few words, or with too many words inside repeated
 passages, fails everywhere. The others compare shares of a text (symbols, repeated lines,
-repeated words, characters per word) with what is usual where it comes from. Mergeable quantile
+characters per word) with what is usual where it comes from. Mergeable quantile
 sketches are built per language and source in one aggregation; groups with few documents use the
 merged sketch of their language, and rare languages that of all documents. A share fails above
 the upper quartile plus a multiple of the spread between the quartiles, with a least allowance.
@@ -23,7 +23,7 @@ WINDOW_WORDS = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 SPREAD, MIN_GROUP = 4.0, 200
 #: The least allowance above the upper quartile, for each adaptive share.
-ALLOWANCE = {"symbol_share": 0.05, "dup_line_share": 0.2, "repeat_share": 0.1, "chars_per_word": 6.0}
+ALLOWANCE = {"symbol_share": 0.05, "dup_line_share": 0.5, "chars_per_word": 6.0}
 SYMBOLS = re.compile(r"[#*$%&|<>]+")
 SPACE = re.compile(r"[ \t-\r]+")
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_lines long, n_repeat_words long"
@@ -83,7 +83,6 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 .withColumns({"base_failed": (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n),
                               "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
                               "dup_line_share": share("n_dup_lines", "n_lines"),
-                              "repeat_share": share("n_repeat_words", "n_words"),
                               "chars_per_word": share("word_chars", "n_words")})
                 .checkpoint())
     limits = _limits(measured.where(~F.col("base_failed")))

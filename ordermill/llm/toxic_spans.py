@@ -5,9 +5,9 @@ Labels mark whole documents, so the tokens that the field learns from are labell
 its words as toxic there; every other word is clean. The field has two tags, weights for terms
 and for tag pairs, and is fitted by gradient ascent on the likelihood of those tags.
 
-A text's forward and backward messages give each word's probability of being toxic. Their sum
-places the document on a logistic curve fitted to the document labels, and runs of probable words
-are the offending spans. Several texts are chained into one pass, parted by a transition that
+A text's forward and backward messages give each word's probability of being toxic. The sum of
+their squares places the document on a logistic curve fitted to the document labels, and runs of
+probable words are the offending spans. Several texts are chained into one pass, parted by a transition that
 forgets the tag before it, so the result is exact for every text whatever its length.
 """
 
@@ -54,7 +54,8 @@ class SpanModel:
 
 
 def _evidence(marginals: np.ndarray) -> float:
-    return float(np.log(marginals.sum() + 1e-3))
+    """Toxic words, on a log scale; squares keep the faint doubt on each word of a long text small."""
+    return float(np.log(np.square(marginals).sum() + 1e-3))
 
 
 class _WordWeights(dict):
@@ -94,8 +95,9 @@ def _messages(steps: np.ndarray) -> np.ndarray:
     return out.reshape(-1, 2)[:n]
 
 
-def chain_marginals(weights: np.ndarray, first: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic tag for each word, and of each tag pair ending there.
+def chain_marginals(weights: np.ndarray, first: np.ndarray, pairs: np.ndarray,
+                    with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Probability of the toxic tag for each word and, if asked for, of each tag pair ending there.
 
     `weights` are the words' weights for the toxic tag, `first` marks the first word of a text,
     where all earlier tags are forgotten (its pair has no weight).
@@ -107,9 +109,12 @@ def chain_marginals(weights: np.ndarray, first: np.ndarray, pairs: np.ndarray) -
     backward = np.ones((len(weights), 2))
     backward[:-1] = _messages(steps[:0:-1].transpose(0, 2, 1))[::-1]
     both = forward * backward
+    toxic = both[:, 1] / both.sum(1)
+    if not with_pairs:
+        return toxic, None
     before = np.concatenate([np.ones((1, 2)), forward[:-1]])
     joint = before[:, :, None] * steps * backward[:, None, :]
-    return both[:, 1] / both.sum(1), joint / joint.sum((1, 2), keepdims=True)
+    return toxic, joint / joint.sum((1, 2), keepdims=True)
 
 
 def toxic_words(texts: list[str], weights: dict[str, float], pairs: np.ndarray):
@@ -228,7 +233,7 @@ def _fit(rows: pd.DataFrame, terms: list[str], prior: np.ndarray, steps: int) ->
     theta, moment, square = start.copy(), np.zeros(size + 5), np.zeros(size + 5)
     for step in range(1, steps + 1):
         weights = theta[size] + np.bincount(at, theta[term], n)
-        toxic, joint = chain_marginals(weights, first, theta[size + 1:].reshape(2, 2))
+        toxic, joint = chain_marginals(weights, first, theta[size + 1:].reshape(2, 2), True)
         off = tags - toxic
         gradient = np.concatenate([np.bincount(term, off[at], size), [off.sum()],
                                    (seen_pairs - joint[~first].sum(0)).ravel()]) - 0.1 * (theta - start)
