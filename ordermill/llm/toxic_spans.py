@@ -55,7 +55,7 @@ class SpanModel:
 
 def _evidence(marginals: np.ndarray) -> float:
     """Toxic words, on a log scale; squares keep the faint doubt on each word of a long text small."""
-    return float(np.log(np.square(marginals).sum() + 1e-3))
+    return float(np.log(np.square(marginals).sum() + 0.1))
 
 
 class _WordWeights(dict):
