@@ -6,21 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number is an optional sign, digits, and optionally a point followed by digits.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Wide enough for every amount in the feeds without rounding (20 integer digits, 18 decimals).
-EXACT_TYPE = "decimal(38,18)"
+_EXACT_TYPE = "decimal(38,18)"
 
 
 def exact_number(c: Column) -> Column:
     """The exact value a text cell denotes, or NULL when it is missing or not a number."""
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(EXACT_TYPE))
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(_EXACT_TYPE))
 
 
 def rounded_decimal(c: Column, precision: int, scale: int) -> Column:
     """Text -> decimal(precision, scale), rounded half away from zero; NULL if it does not fit."""
-    return F.round(exact_number(c), scale).try_cast(f"decimal({precision},{scale})")
+    # the digit after the last one kept decides the rounding; later digits never do
+    cut = F.regexp_replace(c, rf"(\.[0-9]{{{scale + 1}}})[0-9]+\z", "$1")
+    number = F.when(c.rlike(NUMBER_PATTERN), cut.try_cast(f"decimal(38,{scale + 1})"))
+    return F.round(number, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def integer_number(c: Column) -> Column:

@@ -15,7 +15,7 @@ from ordermill.functions import day_month_year, pad_postal_code
 from ordermill.operators.feed import (
     ARRIVAL_CODE, conform_feed_types, tag_of, with_arrival_code, with_exact_amounts,
 )
-from ordermill.operators.ranking import join_null_safe
+from ordermill.operators.ranking import ensure_checkpoint_dir, join_null_safe
 from ordermill.operators.rules import (
     DROP_DUPLICATE,
     DROP_NEGATIVE_SALES,
@@ -147,6 +147,8 @@ def next_present(ids: DataFrame, col: str = "id") -> DataFrame:
 def row_id_gaps(clean: DataFrame) -> DataFrame:
     """Maximal runs of row ids absent between the smallest and largest id of the clean rows."""
     ids = clean.where(F.col("row_id").isNotNull()).select(F.col("row_id").alias("id")).distinct()
+    ensure_checkpoint_dir(clean.sparkSession)
+    ids = ids.checkpoint()  # read several times below; cleaning runs once
     nxt = next_present(ids, "id")
     return (nxt.where(F.col("next_id") - F.col("id") > 1)
                .select((F.col("id") + 1).alias("gap_start"),

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import (
@@ -42,70 +40,21 @@ def tag_rows(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_UID, F.monotonically_increasing_id())
 
 
-# Bits of the arrival code given to the line number and to the row tag.
-LINE_BITS = 40
-TAG_BITS = 63
-MAX_FILES = 1 << 22
-# File lists up to this many files are broadcast when their ordinals are attached.
-MAX_BROADCAST_FILES = 200_000
 ARRIVAL_CODE = "_arrival"
 
 
 def with_arrival_code(df: DataFrame) -> DataFrame:
-    """Add `_arrival`, one decimal(38,0) that sorts rows in arrival order.
-
-    The code packs the file's ordinal in landing order (landing time, then file name), the
-    line number and the row tag, so "first arrival of a group" is a plain min that Spark
-    aggregates with a hash table instead of sorting structs. Only the file list (one row
-    per landed file) is numbered in one ordered window; it is broadcast when it holds at
-    most MAX_BROADCAST_FILES files, else checkpointed and joined by shuffle.
-    """
+    """Add `_arrival`, a struct that sorts rows in arrival order: landing time, file name, line
+    number, then the row tag for repeated rows. "First arrival of a group" is its plain min,
+    whatever the number of files or lines."""
     if ARRIVAL_CODE in df.columns:
         return df
-    # join keys that are never NULL, so rows without a landing time or file still match
-    keyed = df.withColumns({
-        "_lk": F.coalesce(F.col("landed_at").cast("timestamp_ntz"),
-                          F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
-        "_fk": F.coalesce(F.col("source_file"), F.lit("")),
-    })
-    files = keyed.select("_lk", "_fk").distinct()
-    ordinals = files.withColumn("_file_ord", F.row_number().over(Window.orderBy("_lk", "_fk")))
-    few = ordinals.limit(MAX_BROADCAST_FILES + 1).collect()
-    if len(few) <= MAX_BROADCAST_FILES:
-        # a bounded file list: fix it as a small local table and broadcast it
-        side = F.broadcast(df.sparkSession.createDataFrame(few, ordinals.schema))
-    else:
-        side = ordinals.checkpoint(eager=True)
-        n = side.count()
-        if n >= MAX_FILES:
-            raise ValueError(f"{n} landed files exceed the arrival code's file range")
-    tagged = keyed.join(side, ["_lk", "_fk"]).drop("_lk", "_fk")
-    code = ((F.col("_file_ord").cast("decimal(38,0)") * _power_of_two(LINE_BITS)
-             + F.col("line_no")) * _power_of_two(TAG_BITS) + F.col(ROW_UID))
-    return tagged.withColumn(ARRIVAL_CODE, code.cast("decimal(38,0)")).drop("_file_ord")
-
-
-def _power_of_two(bits: int) -> Column:
-    return F.lit(str(1 << bits)).cast("decimal(38,0)")
+    return df.withColumn(ARRIVAL_CODE, F.struct(*[F.col(c) for c in (*ARRIVAL_COLUMNS, ROW_UID)]))
 
 
 def tag_of(code: Column) -> Column:
-    """The row tag packed in an arrival code."""
-    return F.pmod(code, _power_of_two(TAG_BITS)).cast("bigint")
-
-
-def arrival(extra: Iterable[str] = (ROW_UID,)) -> Column:
-    """Sort key of arrival order: landing time, file, line, then the row tag for repeats."""
-    return F.struct(*[F.col(c) for c in (*ARRIVAL_COLUMNS, *extra)])
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, pairs) -> Column:
-    """Join condition equating columns with NULL equal to NULL."""
-    cond = None
-    for lc, rc in pairs:
-        term = left[lc].eqNullSafe(right[rc])
-        cond = term if cond is None else cond & term
-    return cond
+    """The row tag at the end of an arrival code."""
+    return code.getField(ROW_UID)
 
 
 def conform_feed_types(df: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class AuditResult:
 def audit_landed_files(spark: SparkSession, landing_root: str, run_root: str, run_id: str,
                        landing_log: DataFrame | None = None) -> AuditResult:
     """Read, merge and audit every landed order file; write the reports under the run id."""
-    landing = ingest_landing(spark, landing_root, run_root, landing_log)
+    landing = ingest_landing(spark, landing_root, run_root, landing_log, run_id)
     out.write_report(landing.unreadable, run_root, "unreadable_files", run_id)
     if landing.feed is None:
         empty = spark.createDataFrame([], schemas.QUALITY_BY_FILE)
@@ -113,8 +113,7 @@ def publish_marts(spark: SparkSession, store: Warehouse, export_root: str) -> Da
     stored = {name: store.read(table) for table, name in MART_NAMES.items()}
     manifest = marts.mart_manifest(stored)
     export_marts(spark, {**stored, "mart_manifest": manifest}, export_root)
-    return spark.read.schema(schemas.MART_MANIFEST).option("header", "true") \
-                .csv(f"{export_root}/mart_manifest/csv")
+    return out.read_csv_export(spark, f"{export_root}/mart_manifest/csv", schemas.MART_MANIFEST)
 
 
 def export_marts(spark: SparkSession, tables: dict[str, DataFrame], export_root: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 
 def to_uri(path: str) -> str:
-    """Spark's 'file:/x' paths as URIs pyarrow accepts ('file:///x'); others unchanged."""
+    """A path as Spark lists it, as a URI: 'file:/x' becomes 'file:///x', and characters that
+    have a meaning in URIs (spaces, accents, %) are escaped."""
+    path = quote(path, safe="/:@=+,;!$&'()*~")
     if path.startswith("file:/") and not path.startswith("file:///"):
         return "file:///" + path[len("file:/"):].lstrip("/")
     if "://" not in path and path.startswith("/"):
@@ -18,15 +22,12 @@ def open_filesystem(path: str):
     return pafs.FileSystem.from_uri(to_uri(path))
 
 
-def read_first_line(path: str, limit: int = 1 << 20) -> bytes:
-    """The bytes of a file's first line (without the line break), reading at most `limit`."""
+def read_first_line(path: str) -> bytes:
+    """The bytes of a file's first line, without the line break."""
     fs, inner = open_filesystem(path)
     out = bytearray()
     with fs.open_input_stream(inner) as f:
-        while len(out) < limit:
-            chunk = f.read(65536)
-            if not chunk:
-                break
+        while chunk := f.read(65536):
             cut = chunk.find(b"\n")
             if cut >= 0:
                 out += chunk[:cut]

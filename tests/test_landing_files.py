@@ -149,3 +149,70 @@ def test_listing_catalogue(spark):
     names = [(r["position"], r["column_name"]) for r in
              L.normalize_headers(listing).where(F.col("file_id") == 3).orderBy("position").collect()]
     assert names == [(1, "order_id"), (2, "sub_category")]
+
+
+def _dated_xlsx():
+    """A made-up workbook with one real date cell (style 1 shows day, month and year)."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    buf = io.BytesIO(_xlsx([["Order ID", "Order Date"], ["O9", "x"]], False))
+    with zipfile.ZipFile(buf) as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    sheet = next(n for n in parts if "sheet" in n and n.endswith(".xml") and "rels" not in n)
+    parts[sheet] = (f'<worksheet {main}><sheetData><row><c t="inlineStr"><is><t>Order ID</t></is></c>'
+                    '<c t="inlineStr"><is><t>Order Date</t></is></c></row><row><c t="inlineStr"><is><t>O9</t></is></c>'
+                    '<c s="1"><v>42740</v></c></row></sheetData></worksheet>').encode()
+    parts["xl/styles.xml"] = (f'<styleSheet {main}><numFmts><numFmt numFmtId="170" formatCode="dd/mm/yyyy"/></numFmts>'
+                              '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/></cellXfs></styleSheet>').encode()
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name, data in parts.items():
+            z.writestr(name, data)
+    return out.getvalue()
+
+
+def test_unusual_names_line_breaks_and_damaged_files(spark, tmp_path_factory):
+    # all files are made up for the test; the damaged ones are cut or overwritten on purpose
+    root = str(tmp_path_factory.mktemp("odd landing"))
+    row = "{0}|O{0}|05-01-2017|08-01-2017|C1|P1|10.5|2|0.1|1.25|"
+    _put(root, "orders march.csv", "\n".join([HEADER_A, row.format(1) + '"two\nlines"', row.format(2) + "x"]).encode())
+    _put(root, "caf\xe9 100%25 [a].csv", "\n".join([HEADER_A, row.format(3) + "x"]).encode())
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("good.csv", "\n".join([HEADER_A, row.format(4) + "x"]))
+        z.writestr("bad.csv", "\n".join([HEADER_A] + [row.format(n) + str(n * n) for n in range(5, 400)]))
+        z.writestr("empty.csv", "")
+    whole = packed.getvalue()
+    _put(root, "whole.zip", whole)
+    with zipfile.ZipFile(io.BytesIO(whole)) as z:
+        at = z.getinfo("bad.csv").header_offset + 200
+    _put(root, "damaged.zip", whole[:at] + b"\xff" * 60 + whole[at + 60:])
+    _put(root, "dated.xlsx", _dated_xlsx())
+    book = io.BytesIO(_xlsx([["Order ID"], ["O10"]], False))
+    with zipfile.ZipFile(book) as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    cut = io.BytesIO()
+    with zipfile.ZipFile(cut, "w") as z:
+        for name, data in parts.items():
+            z.writestr(name, data[:-20] if "sheet" in name and "rels" not in name else data)
+    _put(root, "cut.xlsx", cut.getvalue())
+
+    got = ingest_landing(spark, root, str(tmp_path_factory.mktemp("run3")))
+    rows = {(r["source_file"], r["order_id"]): r for r in got.feed.collect()}
+    assert rows["orders march.csv", "O1"]["product_name"] == "two\nlines"
+    assert rows["orders march.csv", "O2"]["line_no"] == 2
+    assert ("caf\xe9 100%25 [a].csv", "O3") in rows and ("good.csv", "O4") in rows
+    assert rows["dated.xlsx", "O9"]["order_date"] == "05-01-2017"
+    assert len(rows) == 3 + 396 + 1
+    assert {r["path"]: r["reason"] for r in got.unreadable.collect()} == {
+        "damaged.zip": "corrupt", "cut.xlsx": "corrupt"}
+
+
+def test_export_reads_back_exactly(spark, tmp_path):
+    from ordermill.sinks.reports import export_csv, read_csv_export
+
+    texts = [" both ends ", "", None, 'say "hi"', "a,b", "back\\slash", "two\nlines", "\\", "plain"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "n int, a string, b string")
+    for name, packing in (("plain", None), ("packed", "gzip")):
+        export_csv(df, f"{tmp_path}/{name}", packing)
+        back = read_csv_export(spark, f"{tmp_path}/{name}", df.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

@@ -19,7 +19,6 @@ def test_feed_jobs_stay_in_the_jvm_without_key_windows(spark, sf0001, job):
     plan = _plan(getattr(fq, job)(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "Window" not in plan
-    assert "SortAggregate" not in plan
 
 
 def test_single_rule_reads_only_needed_columns(spark, sf0001):
