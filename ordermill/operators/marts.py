@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.ranking import dense_rank_within, join_null_safe
+from ordermill.operators.ranking import dense_rank_within, ensure_checkpoint_dir, join_null_safe
 
 
 def month_of(c: str = "order_date"):
@@ -111,6 +111,8 @@ def products_by_state(fact: DataFrame, products: DataFrame, places: DataFrame) -
                     "product_sk", "inner")
               .groupBy("product_id", "product_name", "state")
               .agg(F.sum("sales").alias("_total")))
+    ensure_checkpoint_dir(fact.sparkSession)
+    totals = totals.checkpoint()  # ranked from both ends; the fact is joined once
     ranked = dense_rank_within(totals, ["state"], "_total", F.col("_total").desc_nulls_first(),
                                "rank_top")
     ranked = dense_rank_within(ranked, ["state"], "_total", F.col("_total").asc_nulls_last(),

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import kpi, marts
 from ordermill.plans.star import Star, star_from_staging
+from ordermill.schemas import MART_MANIFEST
+from ordermill.sinks.reports import export_csv, read_csv_export
+from ordermill.sinks.warehouse_store import (
+    CUSTOMER_MART, PRODUCT_MART, SALES_MART, Warehouse, scratch_root,
+)
 from ordermill.sources.tables import read_staging
 
 
@@ -17,19 +22,27 @@ def star_rows(s: Star) -> DataFrame:
     return marts.star(s.fact, s.customers, s.products, s.places)
 
 
-def sales_by_state_month(spark, tables_dir):
+def _replaced(spark: SparkSession, table: str, mart: DataFrame, warehouse_root: str | None) -> DataFrame:
+    """Replace a mart table of the warehouse (by default a fresh one); returns the stored rows."""
+    store = Warehouse(spark, warehouse_root or scratch_root(spark, "marts"))
+    store.replace(table, mart)
+    return store.read(table)
+
+
+def sales_by_state_month(spark, tables_dir, warehouse_root: str | None = None):
     s = staged_star(spark, tables_dir)
-    return marts.sales_by_state_month(s.fact, s.places)
+    return _replaced(spark, SALES_MART, marts.sales_by_state_month(s.fact, s.places), warehouse_root)
 
 
-def best_customers(spark, tables_dir):
+def best_customers(spark, tables_dir, warehouse_root: str | None = None):
     s = staged_star(spark, tables_dir)
-    return marts.best_customers(s.fact, s.customers)
+    return _replaced(spark, CUSTOMER_MART, marts.best_customers(s.fact, s.customers), warehouse_root)
 
 
-def products_by_state(spark, tables_dir):
+def products_by_state(spark, tables_dir, warehouse_root: str | None = None):
     s = staged_star(spark, tables_dir)
-    return marts.products_by_state(s.fact, s.products, s.places)
+    return _replaced(spark, PRODUCT_MART, marts.products_by_state(s.fact, s.products, s.places),
+                     warehouse_root)
 
 
 def all_marts(s: Star) -> dict[str, DataFrame]:
@@ -40,8 +53,11 @@ def all_marts(s: Star) -> dict[str, DataFrame]:
     }
 
 
-def mart_manifest(spark, tables_dir):
-    return marts.mart_manifest(all_marts(staged_star(spark, tables_dir)))
+def mart_manifest(spark, tables_dir, export_root: str | None = None):
+    """Write the manifest of the three marts into the export folder; returns it as read back."""
+    path = f"{export_root or scratch_root(spark, 'exports')}/mart_manifest/csv"
+    export_csv(marts.mart_manifest(all_marts(staged_star(spark, tables_dir))), path)
+    return read_csv_export(spark, path, MART_MANIFEST)
 
 
 def kpi_measures_by_grain(spark, tables_dir):

@@ -63,15 +63,16 @@ class ConstraintViolation(RuntimeError):
 
 
 def stage_batch(warehouse: Warehouse, clean_rows: DataFrame, run_time: dt.datetime = RUN_TIME,
-                fail_on_violation: bool = False) -> int:
-    """Append a cleaned batch's unseen keys to staging; returns the batch number used.
+                fail_on_violation: bool = False, seq: int | None = None) -> int:
+    """Append a cleaned batch's unseen keys to staging; returns the batch number used: `seq`, or
+    the one after the last batch that staged a row.
 
     The batch and the rows to append are checkpointed once, so the constraint check, the
     load counts and the append all see the same rows and the batch is cleaned only once. Violations and counts are recorded under the
     warehouse's audit folder by batch number.
     """
     staging = warehouse.read(STAGING_TABLE)
-    seq = wh.next_batch_seq(staging)
+    seq = wh.next_batch_seq(staging) if seq is None else seq
     clean_rows = clean_rows.checkpoint(eager=True)
     new = wh.load_staging(clean_rows, staging, seq, run_time).checkpoint(eager=True)
     violations = wh.constraint_violations(new).withColumn("batch_seq", F.lit(seq).cast("bigint"))
@@ -173,6 +174,7 @@ def incremental_landing_batches(spark, tables_dir):
     feed = read_merged_feed(spark, tables_dir)
     split = F.lit(BATCH_SPLIT).cast("timestamp_ntz")
     first_seq = wh.next_batch_seq(staged)
-    stage_batch(store, clean.clean_feed(feed.where(F.col("landed_at") < split)), RUN_TIME)
-    stage_batch(store, clean.clean_feed(feed.where(F.col("landed_at") >= split)), RUN_TIME)
+    stage_batch(store, clean.clean_feed(feed.where(F.col("landed_at") < split)), RUN_TIME, seq=first_seq)
+    stage_batch(store, clean.clean_feed(feed.where(F.col("landed_at") >= split)), RUN_TIME,
+                seq=first_seq + 1)
     return store.read(STAGING_TABLE).where(F.col("batch_seq") >= first_seq)
