@@ -90,7 +90,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, nearest:
               .select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "block", "id", "copies", "vector", "pivots"))
 
-    def compare(key, group: pd.DataFrame) -> pd.DataFrame:
+    def compare(key, group):
         return _linked_in_blocks(group, key[0], key[1] == key[2], threshold, min(min_shared, nearest))
 
     found = (blocks.groupBy("pivot", "low", "high")
