@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REMEMBERED_FRAGMENTS = 500_000
+REMEMBERED_FRAGMENTS = 200_000
 ODD_SPACE = re.compile(r"[^\S\t-\r ]")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASH_BITS = 18
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 SHAPES = ((re.compile(r"[^\W\d_]+"), lambda m: "x" if m[0].islower() else "X" if m[0].isupper() else "Xx"),
           (re.compile(r"\d+"), lambda m: "9"), (re.compile(r"([^\w\s])\1+"), lambda m: m[1] * 2))
 MIX = np.uint64(0x9E3779B97F4A7C15)

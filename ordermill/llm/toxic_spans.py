@@ -27,7 +27,7 @@ from ordermill.llm.quality_svm import logistic_line
 STEMS = (4, 5, 6)
 MAX_TERMS = 50_000
 MIN_DOCUMENTS, MIN_RATIO = 5, 50.0
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 CHAINED_WORDS = 400_000
 EDGES = re.compile(r"^\W+|\W+$")
 
