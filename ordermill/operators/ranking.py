@@ -92,3 +92,25 @@ def dense_rank_within(df: DataFrame, groups: Sequence[str], value: str, value_or
                            (F.col("_off") + F.col("_pos") - F.col("_p0") + 1)
                            .cast("bigint").alias(out))
     return join_null_safe(df, ranked, [*groups, value])
+
+
+def median_within(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
+    """The exact median of `value` per non-null group; the mean of the middle two for an even count.
+
+    Equal values are counted first. The counted values are sorted over all tasks, so a group with
+    very many different values is spread over several of them.
+    """
+    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = _positions(counted, [F.col(group), F.col(value)], None)
+    parts = placed.groupBy("_pid", group).agg(F.sum("_n").alias("_part"))
+    parts = parts.withColumns({
+        "_before": F.sum("_part").over(Window.partitionBy(group).orderBy("_pid")) - F.col("_part"),
+        "_all": F.sum("_part").over(Window.partitionBy(group))}).drop("_part")
+    up_to = F.sum("_n").over(Window.partitionBy("_pid", group).orderBy("_pos")) + F.col("_before")
+    ranked = placed.join(parts, ["_pid", group]).withColumn("_up_to", up_to)
+
+    def covers(rank: Column) -> Column:
+        return (F.col("_up_to") >= rank) & (F.col("_up_to") - F.col("_n") < rank)
+
+    middle = ranked.where(covers(F.floor((F.col("_all") + 1) / 2)) | covers(F.floor(F.col("_all") / 2) + 1))
+    return middle.groupBy(group).agg(((F.min(value) + F.max(value)) / 2).alias(out))
