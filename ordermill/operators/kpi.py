@@ -33,7 +33,8 @@ def measures_by_grain(star_rows: DataFrame) -> DataFrame:
     return g.select("grain", "grain_value", F.col("_s").cast("double").alias("total_sales"),
                     F.col("_q").cast("bigint").alias("total_quantity"),
                     F.col("_p").cast("double").alias("total_profit"),
-                    F.try_divide(F.col("_p"), F.col("_s")).cast("double").alias("profit_margin"))
+                    F.try_divide(F.col("_p").cast("double"), F.col("_s").cast("double"))
+                     .alias("profit_margin"))
 
 
 def distinct_customers(star_rows: DataFrame) -> DataFrame:

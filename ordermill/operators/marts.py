@@ -30,17 +30,16 @@ def star(fact: DataFrame, customers: DataFrame, products: DataFrame,
 
 
 def refreshed_sales_by_state_month(mart: DataFrame, fact: DataFrame, places: DataFrame,
-                                   new_fact: DataFrame) -> DataFrame:
-    """The mart after `new_fact` rows were added to `fact`: only touched groups recompute.
+                                   changed: DataFrame) -> DataFrame:
+    """The mart after facts were added to `fact`: only the groups of `changed` recompute.
 
-    Groups (state, month) that the new rows touch are recomputed from all their fact rows
+    `changed` holds (state, month). Those groups are recomputed from all their fact rows
     (distinct customers are not additive); every other group is kept as it is.
     """
-    touched = (_places_joined(new_fact, places).select("state", month_of().alias("month"))
-               .distinct())
-    rows = _places_joined(fact, places).withColumn("month", month_of())
-    rows = join_null_safe(rows, touched, ["state", "month"], "left_semi")
-    kept = join_null_safe(mart, touched, ["state", "month"], "left_anti")
+    months = changed.select("month").distinct()
+    rows = fact.withColumn("month", month_of()).join(F.broadcast(months), "month", "left_semi")
+    rows = join_null_safe(_places_joined(rows, places), changed, ["state", "month"], "left_semi")
+    kept = join_null_safe(mart, changed, ["state", "month"], "left_anti")
     return kept.unionByName(sales_by_state_month_of(rows))
 
 
@@ -64,10 +63,10 @@ def sales_by_state_month_of(rows: DataFrame) -> DataFrame:
         "state", "month",
         F.col("_sales").cast("double").alias("total_sales"),
         F.col("_qty").cast("bigint").alias("total_quantity"),
-        F.try_divide(F.col("_sales"), F.col("_qty")).cast("double").alias("avg_price"),
+        F.try_divide(F.col("_sales").cast("double"), F.col("_qty")).alias("avg_price"),
         F.col("avg_delivery_days").cast("double"),
         F.col("_profit").cast("double").alias("total_profit"),
-        F.try_divide(F.col("_profit"), F.col("_sales")).cast("double").alias("profit_margin"),
+        F.try_divide(F.col("_profit").cast("double"), F.col("_sales").cast("double")).alias("profit_margin"),
         F.col("distinct_customers").cast("bigint"))
 
 

@@ -180,6 +180,12 @@ def fact_rows(staging: DataFrame, customers: DataFrame, products: DataFrame,
         "discount", "profit", "source_month", "batch_loaded_at")
 
 
+def keys_present(history: DataFrame, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The keys of `rows` that a growing table already holds. When `rows` is small, its keys are
+    sent to the history's tasks, and the history itself is not shuffled."""
+    return join_null_safe(history.select(*key), rows.select(*key), list(key), "left_semi").distinct()
+
+
 def new_facts(staging: DataFrame, customers: DataFrame, products: DataFrame,
               places: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Fact rows to append: those whose (order_id, product_sk) is not loaded yet."""
@@ -190,32 +196,26 @@ def new_facts(staging: DataFrame, customers: DataFrame, products: DataFrame,
                           ["order_id", "product_sk"], "left_anti")
 
 
+def check_constraints(rows: DataFrame, not_null: tuple[str, ...], lengths: tuple[tuple[str, int], ...],
+                      key: tuple[str, ...], key_name: str | None = None) -> DataFrame:
+    """How many rows break each not-null, length and key constraint; one row per check, violated
+    or not. A key check counts every row whose key occurs more than once (NULL equals NULL)."""
+    checks = [("not_null", c, None, F.count_if(F.col(c).isNull())) for c in not_null]
+    checks += [("max_length", c, limit, F.count_if(F.length(c) > limit)) for c, limit in lengths]
+    counts = rows.agg(*[count.alias(f"_c{i}") for i, (*_, count) in enumerate(checks)])
+    repeated = (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                    .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(f"_c{len(checks)}")))
+    checks.append(("unique", key_name or "/".join(key), None, None))
+    return side_by_side(counts, repeated).select(F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("check_type"), F.lit(column).alias("column_name"),
+                 F.lit(limit).cast("int").alias("limit_value"),
+                 F.col(f"_c{i}").cast("bigint").alias("violating_rows"))
+        for i, (kind, column, limit, _) in enumerate(checks)])))
+
+
 def constraint_violations(staging: DataFrame) -> DataFrame:
     """Rows breaking each not-null, length and key constraint of staging; one row per check."""
-    spark = staging.sparkSession
-    checks, aggs = [], []
-    for c in STAGING_NOT_NULL:
-        checks.append(("not_null", c, None))
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_c{len(aggs)}"))
-    for c, limit in MAX_LENGTHS:
-        checks.append(("max_length", c, limit))
-        aggs.append(F.count_if(F.length(c) > limit).alias(f"_c{len(aggs)}"))
-    counts = staging.agg(*aggs)
-    key = list(BUSINESS_KEY)
-    repeated = (staging.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                       .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                            .alias("_dup")))
-    checks.append(("unique", "order_id/product_id", None))
-    spec = spark.createDataFrame(
-        [(i, t, c, lim) for i, (t, c, lim) in enumerate(checks)],
-        "_i int, check_type string, column_name string, limit_value int")
-    values = side_by_side(counts, repeated)
-    stacked = values.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.col(f"_c{i}" if i < len(aggs) else "_dup")
-                 .cast("bigint").alias("violating_rows"))
-        for i in range(len(checks))])))
-    return spec.join(F.broadcast(stacked), "_i").select(
-        "check_type", "column_name", "limit_value", "violating_rows")
+    return check_constraints(staging, STAGING_NOT_NULL, MAX_LENGTHS, BUSINESS_KEY)
 
 
 def geography_conflicts(staging: DataFrame) -> DataFrame:

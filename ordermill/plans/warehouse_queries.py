@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import clean, warehouse as wh
 from ordermill.plans.star import star_from_staging
+from ordermill.schemas import APPEND_CONSTRAINTS, MAX_LENGTHS, SOURCE_MONTH_LENGTH
 from ordermill.sinks.warehouse_store import (
     CUSTOMER_TABLE, FACT_TABLE, GEOGRAPHY_TABLE, LOAD_TABLES, PRODUCT_TABLE, STAGING_TABLE,
     Warehouse, scratch_root,
@@ -68,8 +69,8 @@ def stage_batch(warehouse: Warehouse, clean_rows: DataFrame, run_time: dt.dateti
     the one after the last batch that staged a row.
 
     The batch and the rows to append are checkpointed once, so the constraint check, the
-    load counts and the append all see the same rows and the batch is cleaned only once. Violations and counts are recorded under the
-    warehouse's audit folder by batch number.
+    load counts and the append all see the same rows and the batch is cleaned only once.
+    Violations and counts are recorded under the warehouse's audit folder by batch number.
     """
     staging = warehouse.read(STAGING_TABLE)
     seq = wh.next_batch_seq(staging) if seq is None else seq
@@ -94,21 +95,57 @@ def load_staging(spark, tables_dir, warehouse_root: str | None = None):
     return store.read(STAGING_TABLE).where(F.col("batch_seq") == seq)
 
 
-def load_dimensions_and_facts(store: Warehouse, run_time: dt.datetime = RUN_TIME) -> DataFrame:
-    """Append unseen members and facts, all derived from the whole staging.
+def append_checked(store: Warehouse, table: str, rows: DataFrame, report: str,
+                   fail_on_violation: bool = False) -> DataFrame:
+    """Check rows against a table's constraints, record the counts, then append the rows.
+
+    Violating rows are appended too, unless the caller asks to fail. Returns the rows.
+    """
+    rows = rows.checkpoint(eager=True)
+    not_null, key = APPEND_CONSTRAINTS[table]
+    lengths = tuple((c, n) for c, n in (*MAX_LENGTHS, SOURCE_MONTH_LENGTH) if c in rows.columns)
+    path = f"{store.root}/audit/append_violations/{report}/table_name={table}"
+    wh.check_constraints(rows, not_null, lengths, key).write.mode("overwrite").parquet(path)
+    broken = store.spark.read.parquet(path).where(F.col("violating_rows") > 0)
+    if fail_on_violation and broken.limit(1).count():
+        raise ConstraintViolation(f"rows for {table} break its constraints, see {path}")
+    store.append(table, rows)
+    return rows
+
+
+def load_dimensions_and_facts(store: Warehouse, run_time: dt.datetime = RUN_TIME,
+                              staging: DataFrame | None = None, report: str = "latest",
+                              fail_on_violation: bool = False) -> DataFrame:
+    """Append unseen members and facts of the whole staging, or of the given part of it.
 
     Each step re-reads what is stored, so a run that stopped partway catches up on rerun
-    and already written members keep their keys. Returns the appended fact rows.
+    and already written members keep their keys. Every append is checked first; the counts go
+    to the warehouse's audit folder under `report`. Returns the appended fact rows.
     """
-    staging = store.read(STAGING_TABLE)
-    store.append(CUSTOMER_TABLE, wh.new_customers(staging, store.read(CUSTOMER_TABLE), run_time))
-    store.append(PRODUCT_TABLE, wh.new_products(staging, store.read(PRODUCT_TABLE), run_time))
-    store.append(GEOGRAPHY_TABLE, wh.new_places(staging, store.read(GEOGRAPHY_TABLE)))
-    added = wh.new_facts(staging, store.read(CUSTOMER_TABLE), store.read(PRODUCT_TABLE),
-                         store.read(GEOGRAPHY_TABLE), store.read(FACT_TABLE))
-    added = added.checkpoint(eager=True)
-    store.append(FACT_TABLE, added)
-    return added
+    facts = store.read(FACT_TABLE)
+    if staging is None:
+        staging = store.read(STAGING_TABLE)
+    else:
+        facts = facts.join(staging.select("order_id").distinct(), "order_id", "left_semi")
+
+    def append(table: str, rows: DataFrame) -> DataFrame:
+        return append_checked(store, table, rows, report, fail_on_violation)
+
+    append(CUSTOMER_TABLE, wh.new_customers(staging, store.read(CUSTOMER_TABLE), run_time))
+    append(PRODUCT_TABLE, wh.new_products(staging, store.read(PRODUCT_TABLE), run_time))
+    append(GEOGRAPHY_TABLE, wh.new_places(staging, store.read(GEOGRAPHY_TABLE)))
+    return append(FACT_TABLE, wh.new_facts(
+        staging, store.read(CUSTOMER_TABLE), store.read(PRODUCT_TABLE), store.read(GEOGRAPHY_TABLE),
+        facts))
+
+
+def check_warehouse_constraints(spark, tables_dir):
+    """Constraint counts of the dimension and fact rows that a load of order_lines appends."""
+    store = Warehouse(spark, scratch_root(spark, "append-checks"))
+    store.adopt_staging(read_staging(spark, tables_dir))
+    load_into(store, _clean(spark, tables_dir))
+    return spark.read.parquet(f"{store.root}/audit/append_violations/latest").select(
+        "table_name", "check_type", "column_name", "limit_value", "violating_rows")
 
 
 def load_into(store: Warehouse, clean_rows: DataFrame, run_time: dt.datetime = RUN_TIME) -> int:

@@ -8,6 +8,7 @@ the run is numbered over the whole staging.
 from __future__ import annotations
 
 from ordermill.plans.feed_sql import clean_rows_sql
+from ordermill.schemas import APPEND_CONSTRAINTS
 from ordermill.plans.star_sql import sales_by_state_month_sql, star_cte
 
 _T = "TIMESTAMP '2019-01-15 00:00:00'"
@@ -126,3 +127,28 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
        f"FROM staged_orders" for c, n in _LENGTHS]
     + ["SELECT 'unique', 'order_id/product_id', NULL, coalesce(sum(n), 0) FROM "
        "(SELECT count(*) AS n FROM staged_orders GROUP BY order_id, product_id HAVING n > 1)"])
+
+
+def _append_checks() -> str:
+    tables = {"mdm.mdm_dim_customer": "cust", "mdm.mdm_dim_product": "prod",
+              "mdm.mdm_dim_geography": "geo", "dwh.dwh_fact_sales_order": "fact"}
+    lengths = {
+        "cust": {"customer_id": 64, "customer_name": 256, "segment": 64},
+        "prod": {"product_id": 64, "product_name": 256, "sub_category": 64, "category": 64},
+        "geo": {"country": 128, "state": 128, "city": 128, "postal_code": 32, "region": 64},
+        "fact": {"order_id": 64, "ship_mode": 64, "source_month": 6},
+    }
+    checks = []
+    for table, cte in tables.items():
+        not_null, key = APPEND_CONSTRAINTS[table]
+        checks += [f"SELECT '{table}' AS table_name, 'not_null' AS check_type, '{c}' AS column_name, "
+                   f"NULL::INTEGER AS limit_value, count(*) FILTER ({c} IS NULL) AS violating_rows FROM {cte}"
+                   for c in not_null]
+        checks += [f"SELECT '{table}', 'max_length', '{c}', {n}, count(*) FILTER (length({c}) > {n}) FROM {cte}"
+                   for c, n in lengths[cte].items()]
+        checks.append(f"SELECT '{table}', 'unique', '{'/'.join(key)}', NULL, coalesce(sum(n), 0) FROM "
+                      f"(SELECT count(*) AS n FROM {cte} GROUP BY {', '.join(key)}) WHERE n > 1")
+    return " UNION ALL ".join(checks)
+
+
+CHECK_WAREHOUSE_CONSTRAINTS_SQL = star_cte(AFTER_RUN_STAGING) + _append_checks()

@@ -92,3 +92,12 @@ MAX_LENGTHS = (
 )
 STAGING_NOT_NULL = ("row_id", "source_file_name", "order_id", "customer_id", "product_id",
                     "order_date", "city", "postal_code")
+
+# Constraints of the tables that a load appends to: not-null columns and the key.
+APPEND_CONSTRAINTS = {
+    "mdm.mdm_dim_customer": (("customer_sk", "customer_id"), ("customer_id",)),
+    "mdm.mdm_dim_product": (("product_sk", "product_id"), ("product_id",)),
+    "mdm.mdm_dim_geography": (("geography_sk", "city", "postal_code"), ("city", "postal_code")),
+    "dwh.dwh_fact_sales_order": (("order_id", "order_date", "product_sk"), ("order_id", "product_sk")),
+}
+SOURCE_MONTH_LENGTH = ("source_month", 6)

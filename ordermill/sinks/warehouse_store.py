@@ -37,13 +37,21 @@ MART_TABLES = {
 ALL_TABLES = {**LOAD_TABLES, **MART_TABLES}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows under a path, or no rows when nothing was stored there yet. Any other
+    storage error is raised."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,7 +64,7 @@ class Warehouse:
     def ensure(self) -> "Warehouse":
         """Create the four layers and the load and mart tables when absent."""
         for table, schema in ALL_TABLES.items():
-            if not _exists(self.spark, self.path(table)):
+            if not path_exists(self.spark, self.path(table)):
                 self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
         return self
 
