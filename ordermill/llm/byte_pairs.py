@@ -15,13 +15,16 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REMEMBERED_FRAGMENTS = 200_000
+REMEMBERED_FRAGMENTS, REMEMBERED_BYTES = 200_000, 64
+#: Texts whose ids a task holds before it hands them on.
+TEXTS_PER_PIECE = 256
 ODD_SPACE = re.compile(r"[^\S\t-\r ]")
 
 
@@ -68,8 +71,9 @@ class FragmentCodec:
         if not text:
             return "", 0, ""
         parts = self.fragments(text)
-        if len(self.ids) > REMEMBERED_FRAGMENTS:
+        if len(self.ids) + len(self.ids.altered) > REMEMBERED_FRAGMENTS:
             self.ids.clear()
+            self.ids.altered.clear()
         ids = ",".join(map(self.ids.__getitem__, parts))
         altered = self.ids.altered
         decoded = text if not altered else "".join([altered.get(p) or p.decode("utf-8") for p in parts])
@@ -77,7 +81,8 @@ class FragmentCodec:
 
 
 class _FragmentIds(dict):
-    """From a fragment to its ids, encoded when first asked for.
+    """From a fragment to its ids, encoded when first asked for; long fragments, which seldom
+    come again, are not remembered.
 
     Every fragment is decoded again as well; `altered` has those that come back as another text.
     """
@@ -93,7 +98,9 @@ class _FragmentIds(dict):
         decoded = self.tokenizer.decode(ids, skip_special_tokens=False)
         if decoded != text:
             self.altered[fragment] = decoded
-        found = self[fragment] = ",".join(map(str, ids))
+        found = ",".join(map(str, ids))
+        if len(fragment) <= REMEMBERED_BYTES:
+            self[fragment] = found
         return found
 
 
@@ -104,15 +111,14 @@ def encode_decode(text: Column, tokenizer_json: str) -> Column:
     tokens are not added; their strings in a text are encoded as the tokenizer does. A null or
     empty text has no ids and decodes to an empty text.
     """
-    codecs: list[FragmentCodec] = []
-
     @F.pandas_udf("ids string, n_tokens long, decoded string")
-    def code(texts: pd.Series) -> pd.DataFrame:
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if not codecs:
-            codecs.append(FragmentCodec(tokenizer_json))
-        return pd.DataFrame([codecs[0].encode_decode(t or "") for t in texts],
-                            columns=["ids", "n_tokens", "decoded"])
+        codec = FragmentCodec(tokenizer_json)
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS_PER_PIECE):
+                yield pd.DataFrame([codec.encode_decode(t or "") for t in texts.iloc[at:at + TEXTS_PER_PIECE]],
+                                   columns=["ids", "n_tokens", "decoded"])
 
     return code(text)
 
