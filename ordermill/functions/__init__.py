@@ -1,7 +1,9 @@
 """Column expressions shared by the operators: missing-value tokens, numbers, dates, text."""
 
 from ordermill.functions.dates import day_month_year, padded_day_month_year
-from ordermill.functions.numbers import exact_number, integer_number, rounded_decimal
+from ordermill.functions.numbers import (
+    exact_number, integer_number, negated, number_sign, rounded_decimal, summable_number,
+)
 from ordermill.functions.text import (
     NULL_TOKENS,
     null_if_token,
@@ -13,6 +15,9 @@ __all__ = [
     "NULL_TOKENS",
     "day_month_year",
     "exact_number",
+    "negated",
+    "number_sign",
+    "summable_number",
     "integer_number",
     "normalize_header_name",
     "null_if_token",

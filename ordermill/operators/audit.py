@@ -60,12 +60,12 @@ def row_flags(x: DataFrame) -> DataFrame:
     for c in ("order_id", "customer_id", "product_id", "order_date", "ship_date"):
         term = F.col(c).isNull()
         missing = term if missing is None else missing | term
-    missing = missing | F.col("_quantity_x").isNull() | F.col("_sales_x").isNull()
+    missing = missing | F.col("_quantity_sign").isNull() | F.col("_sales_sign").isNull()
     return x.withColumns({
         "missing_mandatory": missing,
-        "negative_sales": _false_if_null(F.col("_sales_x") < 0),
-        "quantity_profit": _false_if_null((F.col("_quantity_x") < 0) & (F.col("_profit_x") > 0)),
-        "quantity_sales": _false_if_null((F.col("_quantity_x") == 0) & (F.col("_sales_x") > 0)),
+        "negative_sales": _false_if_null(F.col("_sales_sign") < 0),
+        "quantity_profit": _false_if_null((F.col("_quantity_sign") < 0) & (F.col("_profit_sign") > 0)),
+        "quantity_sales": _false_if_null((F.col("_quantity_sign") == 0) & (F.col("_sales_sign") > 0)),
         "bad_order_date": F.col("_order_d").isNull(),
         "bad_ship_date": F.col("_ship_d").isNull(),
         "order_after_ship": _false_if_null(F.col("_order_d") > F.col("_ship_d")),

@@ -1,9 +1,9 @@
 """Cleaning the audited feed: amount rules, one row per key, date and postal repairs.
 
 The steps run in order and a dropped row carries the reason of the first step that drops it.
-Choosing the surviving row of a key uses hash aggregations of exact sales and the packed
-arrival code (map-side combine, so a hot key is pre-aggregated); survivors are then picked
-by a join on the unique row tag, never by a window over the key.
+Choosing the surviving row of a key is one grouped min over exact sales and arrival (combined
+before the shuffle, so a hot key is pre-aggregated); survivors are then picked by a join on the
+unique row tag, never by a window over the key.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions import day_month_year, pad_postal_code
+from ordermill.functions import day_month_year, negated, pad_postal_code
 from ordermill.operators.feed import (
     ARRIVAL_CODE, conform_feed_types, tag_of, with_arrival_code, with_exact_amounts,
 )
-from ordermill.operators.ranking import ensure_checkpoint_dir, join_null_safe
+from ordermill.operators.ranking import ensure_checkpoint_dir
 from ordermill.operators.rules import (
     DROP_DUPLICATE,
     DROP_NEGATIVE_SALES,
@@ -34,7 +34,7 @@ def amount_drop_reason() -> Column:
 
     Comparisons with a missing value are false, so such rows survive.
     """
-    s, q, p = F.col("_sales_x"), F.col("_quantity_x"), F.col("_profit_x")
+    s, q, p = F.col("_sales_sign"), F.col("_quantity_sign"), F.col("_profit_sign")
     return (F.when(_true(s < 0), F.lit(DROP_NEGATIVE_SALES))
              .when(_true((q < 0) & (p > 0)), F.lit(DROP_QUANTITY_PROFIT))
              .when(_true((q == 0) & (s > 0)), F.lit(DROP_QUANTITY_SALES)))
@@ -42,18 +42,13 @@ def amount_drop_reason() -> Column:
 
 def mark_survivors(x: DataFrame, keys=BUSINESS_KEY) -> DataFrame:
     """Add _kept: the row is the best of its key (NULL keys equal): highest exact sales,
-    missing sales last, then earliest arrival.
-
-    Three hash aggregations and one join of aggregated rows: the first arrival per
-    (key, sales), the highest sales per key, and the first arrival of that sales value.
-    Survivors are then marked by a join on the unique row tag.
-    """
+    missing sales last, then earliest arrival."""
     keys = list(keys)
     x = with_arrival_code(x)
-    per_amount = x.groupBy(*keys, "_sales_x").agg(F.min(ARRIVAL_CODE).alias("_first"))
-    best = per_amount.groupBy(*keys).agg(F.max("_sales_x").alias("_sales_x"))
-    winners = (join_null_safe(per_amount, best, [*keys, "_sales_x"], "left_semi")
-               .select(tag_of(F.col("_first")).alias(ROW_UID), F.lit(True).alias("_kept")))
+    sales = F.col("_sales_x")
+    best = F.struct(sales.isNull().alias("unsold"), negated(sales).alias("least"), F.col(ARRIVAL_CODE).alias("arrival"))
+    winners = (x.groupBy(*keys).agg(F.min(best).alias("_best"))
+               .select(tag_of(F.col("_best.arrival")).alias(ROW_UID), F.lit(True).alias("_kept")))
     return x.join(winners, ROW_UID, "left").withColumn("_kept", F.col("_kept").isNotNull())
 
 

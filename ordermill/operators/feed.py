@@ -9,6 +9,7 @@ from ordermill.functions import (
     NULL_TOKENS,
     exact_number,
     integer_number,
+    number_sign,
     null_if_token,
     rounded_decimal,
 )
@@ -81,9 +82,10 @@ def conform_feed_types(df: DataFrame) -> DataFrame:
 
 
 def with_exact_amounts(df: DataFrame) -> DataFrame:
-    """Add the exact (unrounded) numbers of sales, quantity and profit used by the rules."""
+    """Add what the rules compare: the exact sales, and the signs of sales, quantity and profit."""
     return df.withColumns({
         "_sales_x": exact_number(F.col("sales")),
-        "_quantity_x": exact_number(F.col("quantity")),
-        "_profit_x": exact_number(F.col("profit")),
+        "_sales_sign": number_sign(F.col("sales")),
+        "_quantity_sign": number_sign(F.col("quantity")),
+        "_profit_sign": number_sign(F.col("profit")),
     })

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from ordermill.operators import marts
 from ordermill.plans import feed_queries as fq
 from ordermill.plans import mart_queries as mq
 
@@ -29,5 +30,6 @@ def test_single_rule_reads_only_needed_columns(spark, sf0001):
 
 
 def test_top_customers_limit_is_partial_before_the_shuffle(spark, sf0001):
-    plan = _plan(mq.best_customers(spark, sf0001))
+    star = mq.staged_star(spark, sf0001)
+    plan = _plan(marts.best_customers(star.fact, star.customers))
     assert "WindowGroupLimit" in plan
