@@ -164,6 +164,28 @@ def new_places(staging: DataFrame, existing: DataFrame | None = None) -> DataFra
     return numbered.select("geography_sk", *cols)
 
 
+def realigned_members(existing: DataFrame, staging: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
+    """The existing members that staging still holds, under their keys, described from it anew."""
+    return existing.drop(*attrs).join(_members(staging, key, attrs), key)
+
+
+def reloaded_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Staged lines that a reload removed or changed, with the typed columns that differ.
+
+    Row ids are not compared: they number the lines of a file, not the orders.
+    """
+    compared = [c for c in TYPED_ORDER_COLUMNS if c not in ("row_id", *BUSINESS_KEY)]
+    old = before.dropDuplicates(list(BUSINESS_KEY)).select(*BUSINESS_KEY, F.struct(*compared).alias("_old"))
+    new = after.dropDuplicates(list(BUSINESS_KEY)).select(*BUSINESS_KEY, F.struct(*compared).alias("_new"))
+    both = join_null_safe(old, new, list(BUSINESS_KEY), "left").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    removed = F.col("_new").isNull()
+    differing = F.array_compact(F.array(*[
+        F.when(~removed & ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in compared]))
+    return both.select(*BUSINESS_KEY, F.when(removed, "removed").otherwise("changed").alias("change"),
+                       differing.alias("changed_columns"), F.col("_old.sales").alias("sales_before"),
+                       F.col("_new.sales").alias("sales_after"))
+
+
 def fact_rows(staging: DataFrame, customers: DataFrame, products: DataFrame,
               places: DataFrame) -> DataFrame:
     """Fact rows for staged lines with order, customer, product and order date."""

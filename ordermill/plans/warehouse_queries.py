@@ -7,16 +7,18 @@ cluster's shared checkpoint folder; the staging of earlier runs is adopted first
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators import clean, warehouse as wh
+from ordermill.operators import clean, marts, warehouse as wh
+from ordermill.operators.ranking import ensure_checkpoint_dir, join_null_safe
 from ordermill.plans.star import star_from_staging
-from ordermill.schemas import APPEND_CONSTRAINTS, MAX_LENGTHS, SOURCE_MONTH_LENGTH
+from ordermill.schemas import APPEND_CONSTRAINTS, GEOGRAPHY_COLUMNS, MAX_LENGTHS, SOURCE_MONTH_LENGTH
 from ordermill.sinks.warehouse_store import (
-    CUSTOMER_TABLE, FACT_TABLE, GEOGRAPHY_TABLE, LOAD_TABLES, PRODUCT_TABLE, STAGING_TABLE,
-    Warehouse, scratch_root,
+    CUSTOMER_MART, CUSTOMER_TABLE, FACT_TABLE, GEOGRAPHY_TABLE, LOAD_TABLES, PRODUCT_MART, PRODUCT_TABLE,
+    SALES_MART, STAGING_TABLE, Warehouse, scratch_root,
 )
 from ordermill.sources.tables import read_merged_feed, read_staging
 
@@ -164,6 +166,54 @@ def load_warehouse(spark, tables_dir, warehouse_root: str | None = None,
     return store.read(FACT_TABLE)
 
 
+def reload_staging(store: Warehouse, clean_rows: DataFrame, first_batch: int,
+                   run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Replace the staged batches from `first_batch` on by what the delivered files hold now, and
+    bring dimensions, facts and marts in line. Returns the lines that were changed or removed.
+
+    The old and the new staging are stored under the warehouse's reload folder before any table is
+    replaced, so a stop on the way loses nothing. Members that stay keep their surrogate keys.
+    """
+    ensure_checkpoint_dir(store.spark)
+    folder = f"{store.root}/reload/{uuid.uuid4().hex}"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    before = stored(store.read(STAGING_TABLE), "staging_before")
+    left = before.where(F.col("batch_seq") < first_batch)
+    new = wh.load_staging(clean_rows, left, wh.next_batch_seq(left), run_time)
+    staging = stored(left.unionByName(new), "staging")
+    store.replace(STAGING_TABLE, staging)
+
+    old = {t: stored(store.read(t), t) for t in (CUSTOMER_TABLE, PRODUCT_TABLE, GEOGRAPHY_TABLE)}
+    customers = wh.realigned_members(old[CUSTOMER_TABLE], staging, "customer_id", ("customer_name", "segment"))
+    products = wh.realigned_members(old[PRODUCT_TABLE], staging, "product_id",
+                                    ("product_name", "sub_category", "category"))
+    places = join_null_safe(old[GEOGRAPHY_TABLE], staging, GEOGRAPHY_COLUMNS, "left_semi")
+    store.replace(CUSTOMER_TABLE, customers.unionByName(wh.new_customers(staging, old[CUSTOMER_TABLE], run_time)))
+    store.replace(PRODUCT_TABLE, products.unionByName(wh.new_products(staging, old[PRODUCT_TABLE], run_time)))
+    store.replace(GEOGRAPHY_TABLE, places.unionByName(wh.new_places(staging, old[GEOGRAPHY_TABLE])))
+    customers, products, places = (store.read(t) for t in old)
+    store.replace(FACT_TABLE, wh.fact_rows(staging, customers, products, places))
+    facts = store.read(FACT_TABLE)
+    store.replace(SALES_MART, marts.sales_by_state_month(facts, places))
+    store.replace(CUSTOMER_MART, marts.best_customers(facts, customers))
+    store.replace(PRODUCT_MART, marts.products_by_state(facts, products, places))
+    return wh.reloaded_lines(before, staging)
+
+
+def reload_batches(spark, tables_dir, first_batch: int = 22):
+    """Load order_lines, then reload the batches from `first_batch` on from the same files."""
+    store = Warehouse(spark, scratch_root(spark, "reload"))
+    store.adopt_staging(read_staging(spark, tables_dir))
+    ensure_checkpoint_dir(spark)
+    clean_rows = _clean(spark, tables_dir).checkpoint()
+    load_into(store, clean_rows)
+    return reload_staging(store, clean_rows, first_batch)
+
+
 def rerun_same_landing(spark, tables_dir):
     """Load twice on the same inputs; the second run must add no row to any table."""
     store = Warehouse(spark, scratch_root(spark, "rerun"))

@@ -62,6 +62,23 @@ SELECT incoming_rows, existing_rows, after_dedup_rows, skipped_rows,
 FROM counts
 """
 
+_COMPARED = [c for c in _TYPED.split(", ") if c not in ("row_id", "order_id", "product_id")]
+_LEFT = "(SELECT * FROM staged_orders WHERE batch_seq < 22)"
+RELOAD_BATCHES_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (order_id, product_id) * FROM {AFTER_RUN_STAGING}),
+c AS (SELECT true AS found, * FROM {_LEFT}
+      UNION ALL BY NAME SELECT true AS found, * FROM {_staged_rows(clean_rows_sql(), _LEFT, "0")}),
+compared AS (
+  SELECT s.order_id, s.product_id, c.found IS NULL AS gone, s.sales AS sales_before, c.sales AS sales_after,
+         list_filter([{", ".join(f"CASE WHEN s.{x} IS DISTINCT FROM c.{x} THEN '{x}' END" for x in _COMPARED)}],
+                     lambda x: x IS NOT NULL) AS differing
+  FROM s LEFT JOIN c ON {_SAME_KEY}
+)
+SELECT order_id, product_id, CASE WHEN gone THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN gone THEN [] ELSE differing END AS changed_columns, sales_before, sales_after
+FROM compared WHERE gone OR len(differing) > 0
+"""
+
 RESENT_STAGED_KEYS_SQL = f"""
 SELECT c.order_id, c.product_id, s.sales AS staged_sales, c.sales AS incoming_sales,
        s.source_file_name AS staged_file, c.source_file AS incoming_file,
