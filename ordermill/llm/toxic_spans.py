@@ -2,7 +2,8 @@
 
 Labels mark whole documents, so the tokens that the field learns from are labelled first: a term
 (a word, or its first four to six letters) that occurs far more often in toxic documents marks
-its words as toxic there; every other word is clean. The field has two tags, weights for terms
+its words as toxic there; every other word is clean. Copies and near copies of a text count as one
+document, so neither can they make a term nor hide one. The field has two tags, weights for terms
 and for tag pairs, and is fitted by gradient ascent on the likelihood of those tags.
 
 A text's forward and backward messages give each word's probability of being toxic. The sum of
@@ -29,6 +30,7 @@ MAX_TERMS = 50_000
 MIN_DOCUMENTS, MIN_RATIO = 5, 50.0
 REMEMBERED_WORDS = 100_000
 CHAINED_WORDS = 400_000
+SKETCH_SIZE, COPY_WORDS, COPY_LIKENESS = 64, 3, 0.5
 EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -153,25 +155,40 @@ def spans(text: str, marginals: np.ndarray, least: float = 0.5) -> list[tuple[in
 
 
 def fit_spans(sample: DataFrame, steps: int = 40, fit_per_class: int = 300) -> SpanModel:
-    """Fit on (label, text) rows. `sample` must be bounded: it is read twice, for the terms and
-    for the chains of fit_per_class documents of each class, which go to the driver.
+    """Fit on (label, text) rows. `sample` must be bounded: it is read several times, and a short
+    sketch of every text and the chains of fit_per_class documents of each class go to the driver.
 
     Without rows of both classes every text scores the share of label 1 (0.5 without any row).
     """
-    totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    clean, toxic = totals.get(0, 0), totals.get(1, 0)
+    sample = sample.select("label", "text", F.xxhash64("label", "text").alias("key"))
+    sketches = _sketches(sample)
+    clean, toxic = (int((sketches["label"] == value).sum()) for value in (0, 1))
     if not clean or not toxic:
         share = min(max((toxic + 0.5) / (clean + toxic + 1), 0.01), 0.99)
         return SpanModel({}, -10.0, np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
 
+    copied = _copies(sketches)
+    groups = sketches["key"].map(copied).fillna(sketches["key"])
+    clean, toxic = (groups[sketches["label"] == value].nunique() for value in (0, 1))
+    shared_copies = SparkSession.active().sparkContext.broadcast(copied)
+
     def count(batches):
+        copied = shared_copies.value
         for batch in batches:
             for value in (0, 1):
-                texts = batch["text"][batch["label"] == value]
-                found = Counter(t for text in texts for t in {t for w in set(text.split()) for t in word_terms(w)})
-                yield pd.DataFrame({"term": list(found), "toxic": value, "n": list(found.values())})
-
-    counted = (sample.mapInPandas(count, "term string, toxic int, n long").groupBy("term")
+                rows, found, once = batch[batch["label"] == value], Counter(), set()
+                for key, text in zip(rows["key"], rows["text"]):
+                    terms = {t for w in set(text.split()) for t in word_terms(w)}
+                    if key in copied:
+                        once.update((t, copied[key]) for t in terms)
+                    else:
+                        found.update(terms)
+                yield pd.DataFrame([(t, value, None, n) for t, n in found.items()] + [(t, value, g, 1) for t, g in once],
+                                   columns=["term", "toxic", "copies", "n"]).astype({"copies": "Int64"})
+
+    documents = F.when(F.col("copies").isNull(), F.sum("n")).otherwise(1)
+    counted = (sample.mapInPandas(count, "term string, toxic int, copies long, n long")
+               .groupBy("term", "toxic", "copies").agg(documents.alias("n")).groupBy("term")
                .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
                     F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good")))
     ratio = (F.col("bad") + 0.5) / (toxic + 1) / ((F.col("good") + 0.5) / (clean + 1))
@@ -193,12 +210,47 @@ def fit_spans(sample: DataFrame, steps: int = 40, fit_per_class: int = 300) -> S
                 yield pd.DataFrame({"label": [value], "words": [len(words)], "at": [[h[0] for h in hits]],
                                     "term": [[h[1] for h in hits]]})
 
-    few = [sample.where(F.col("label") == v).orderBy(F.xxhash64("text"), "text").limit(fit_per_class) for v in (0, 1)]
+    first = sample.where(~F.col("key").isin([k for k, group in copied.items() if k != group])).drop("key").distinct()
+    few = [first.where(F.col("label") == v).orderBy(F.xxhash64("text"), "text").limit(fit_per_class) for v in (0, 1)]
     rows = (few[0].union(few[1]).mapInPandas(chains, "label int, words int, at array<int>, term array<int>")
             .where("words > 0").toPandas())
     return _fit(rows, list(prior), np.array(list(prior.values())), steps)
 
 
+def _sketches(sample: DataFrame) -> pd.DataFrame:
+    """Label, key and min-hashes of the word sequences of every text."""
+    factors = np.random.default_rng(0).integers(1, 1 << 63, SKETCH_SIZE, dtype=np.uint64) | np.uint64(1)
+
+    def sketch(batches):
+        for batch in batches:
+            found = []
+            for text in batch["text"]:
+                words = pd.util.hash_array(np.array(text.lower().split() or [""], object))
+                size = min(COPY_WORDS, len(words))
+                runs = np.zeros(len(words) - size + 1, np.uint64)
+                for k in range(size):
+                    runs = (runs ^ words[k:k + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+                    runs ^= runs >> np.uint64(32)
+                runs = np.unique(runs)
+                found.append([int((runs * f).min() >> np.uint64(33)) for f in factors])
+            yield batch[["label", "key"]].assign(sketch=found)
+
+    return sample.mapInPandas(sketch, "label int, key long, sketch array<int>").toPandas()
+
+
+def _copies(sketches: pd.DataFrame) -> dict[int, int]:
+    """For the key of each text with copies or near copies of its label, the key that stands for them."""
+    found: dict[int, int] = {}
+    for _, rows in sketches.sort_values("key").groupby("label"):
+        keys, left = rows["key"].to_numpy(), np.stack(rows["sketch"].to_numpy())
+        while len(keys):
+            alike = (left == left[0]).mean(1) >= COPY_LIKENESS
+            if alike.sum() > 1:
+                found.update(dict.fromkeys(keys[alike].tolist(), int(keys[0])))
+            keys, left = keys[~alike], left[~alike]
+    return found
+
+
 def _neighbours(texts: DataFrame, terms: list[str]) -> dict[str, int]:
     """Between how many different pairs of words each term stands; few for words of copied texts."""
     shared = SparkSession.active().sparkContext.broadcast(frozenset(terms))

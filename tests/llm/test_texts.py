@@ -134,6 +134,27 @@ def test_classifiers_on_held_out_texts(spark, labelled):
         assert 0 <= r["q"] <= 1 and 0 <= r["t"] <= 1
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_copies_do_not_hide_toxic_terms(spark, edited):
+    random_ = random.Random(6)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("n", "r", "st", "l")]
+    text = lambda n: [random_.choice(words) for _ in range(n)]
+    rows = [(0, " ".join(text(40))) for _ in range(300)]  # made-up texts and insults
+    for i in range(60):
+        rows.append((1, " ".join([*text(20), ("nitwit", "dimwit", "fool")[i % 3], *text(20)])))
+    copy = [*text(20), "nitwit", *text(5), "dimwit", *text(5), "fool", "harmless", *text(20)]
+    for _ in range(200):
+        if edited:
+            copy[random_.randrange(15)] = random_.choice(words)
+        rows.append((1, " ".join(copy)))
+        copy = copy if not edited else rows[360][1].split()
+    model = fit_spans(spark.createDataFrame(random_.sample(rows, len(rows)), "label int, text string"))
+    assert {"nitwit", "dimwit", "fool"} <= set(model.terms) and "harmless" not in model.terms
+    scored = spark.createDataFrame([(rows[360][1],), (rows[300][1],), (rows[0][1],)], "text string")
+    got = [r["s"] for r in scored.select(toxicity(F.col("text"), model)["score"].alias("s")).collect()]
+    assert got[0] >= 0.5 and got[1] >= 0.5 and got[2] < 0.5
+
+
 def test_classifiers_without_labels(spark, labelled):
     sample = labelled_sample(labelled, labelled.where("quality = 1").select("doc_id", "quality"), "quality", 10)
     none = sample.limit(0)
