@@ -6,6 +6,10 @@ characters per word) with what is usual where it comes from. Mergeable quantile
 sketches are built per language and source in one aggregation; groups with few documents use the
 merged sketch of their language, and rare languages that of all documents. A share fails above
 the upper quartile plus a multiple of the spread between the quartiles, with a least allowance.
+
+Where more than a quarter of a source is junk, its upper quartile is junk too. The limit is therefore
+held to what is usual in the language and in all documents, measured from the median. Only a source
+whose lower quartile is high as well, such as one of tables, may exceed that, by the same multiple.
 """
 
 from __future__ import annotations
@@ -102,8 +106,12 @@ def _limits(measured: DataFrame) -> DataFrame:
     table = join_null_safe(groups, languages, ["language"]).crossJoin(F.broadcast(everything))  # one row
     limits = []
     for m, least in ALLOWANCE.items():
+        quartiles = lambda of: [F.kll_sketch_get_quantile_double(of, F.lit(q)) for q in (0.25, 0.5, 0.75)]
+        above = lambda usual, spread: usual + F.greatest(SPREAD * spread, F.lit(least))
         sketch = (F.when(F.col("n") >= MIN_GROUP, F.col(m)).when(F.col("n_wide") >= MIN_GROUP, F.col(f"{m}_wide"))
                   .otherwise(F.col(f"{m}_all")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + F.greatest(SPREAD * (high - low), F.lit(least))).alias(f"{m}_limit"))
+        low, _, high = quartiles(sketch)
+        wide = [above(middle, middle - lower) for lower, middle, _ in map(quartiles, (f"{m}_wide", f"{m}_all"))]
+        usual = F.least(F.when(F.col("n_wide") >= MIN_GROUP, wide[0]), wide[1])
+        limits.append(F.least(above(high, high - low), F.greatest(usual, SPREAD * low + least)).alias(f"{m}_limit"))
     return table.select("language", "source", *limits)

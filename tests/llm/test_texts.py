@@ -87,6 +87,18 @@ def test_adaptive_rules_follow_the_source(spark):
     assert apply_rules(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("clean_elsewhere", [0, 900])
+def test_a_source_that_is_one_third_junk_loses_it(spark, clean_elsewhere):
+    plain = "one two three four five six seven eight nine ten eleven{}"
+    junk = "one### two$$$ three%%% four&&& five*** six||| seven### eight$$$ nine%%% ten&&& eleven{}"  # made up
+    rows = [(i, (plain if i % 3 else junk).format(i), "en", "mixed") for i in range(600)]
+    rows += [(1000 + i, plain.format(i), "en", "news") for i in range(clean_elsewhere)]
+    rows += [(5000 + i, f"{plain.format(i)} {'| a ' * (5 + i % 5)}", "en", "tables") for i in range(250 if clean_elsewhere else 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {r["doc_id"] for r in apply_rules(docs).where("not kept and not base_failed").collect()}
+    assert dropped == set(range(0, 600, 3))
+
+
 def test_chain_marginals_equal_enumeration():
     random_ = np.random.default_rng(0)
     weights, pairs = random_.normal(size=7), random_.normal(size=(2, 2))
