@@ -52,6 +52,21 @@ def test_perspectives(spark):
     assert rotate_perspectives(df.limit(0)).count() == 0
 
 
+def test_every_part_opens_with_the_system_turns(spark):
+    # made-up turns
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "system", "Later"), (1, 300, "bob", "Yo"), (1, 600, "ann", "Bye")]
+    turns += [(2, None, "ann", "Hm")] * 3
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = {(r["conv_id"], r["assistant"], r["part"]): r for r in rotate_perspectives(df).collect()}
+    assert set(rows) == {(1, who, part) for who in ("ann", "bob") for part in range(3)} | {(2, "ann", 0)}
+    system = "<|im_start|>system\nBe kind<|im_end|>\n"
+    assert all(r["text"].count(system) == 1 and r["text"].startswith(system) for k, r in rows.items() if k[0] == 1)
+    last = rows[1, "ann", 2]
+    assert last["text"] == system + "<|im_start|>assistant\nBye<|im_end|>\n" and last["n_turns"] == 1
+    assert [last["text"][m["start"]:m["end"]] for m in last["mask"]] == ["Bye<|im_end|>"]
+    assert rows[2, "ann", 0]["n_turns"] == 3 and rows[2, "ann", 0]["text"].count("Hm") == 3
+
+
 def test_pipeline(spark, data_dir):
     import corpus_pipeline
 
