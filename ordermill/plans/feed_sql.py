@@ -328,9 +328,11 @@ SELECT row_id, {cols}, source_file FROM feed WHERE lower(source_file) LIKE '%.cs
 READ_WORKBOOK_FEED_SQL = AUDITED_FEED_CTE + """
 SELECT row_id, {cols}, source_file FROM feed WHERE lower(source_file) LIKE '%.xlsx'
 """.format(cols=", ".join(FEED_COLUMNS))
-QUARANTINE_BY_REASON_SQL = CLEAN_CTE + """
+QUARANTINE_BY_REASON_SQL = CLEAN_CTE + f"""
 SELECT source_file,
        coalesce(drop_reason, 'Duplicate order_id/product_id (kept highest sales)') AS drop_reason,
-       count(*) AS dropped_rows, CAST(sum(sales_x) AS DOUBLE) AS sales_at_stake
+       count(*) AS dropped_rows,
+       CASE WHEN count(sales_x) = count(*) FILTER (regexp_full_match(sales, {_NUM})) THEN CAST(sum(sales_x) AS DOUBLE)
+            ELSE sum(TRY_CAST(sales AS DOUBLE)) FILTER (regexp_full_match(sales, {_NUM})) END AS sales_at_stake
 FROM outcome WHERE NOT kept GROUP BY ALL
 """
