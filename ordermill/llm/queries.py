@@ -14,13 +14,16 @@ from ordermill.llm.adaptive_rules import apply_rules
 from ordermill.llm.byte_pairs import encode_decode, read_tokenizer
 from ordermill.llm.html_text import main_text_column
 from ordermill.llm.mixing import mix_sources
+from ordermill.llm.packing import pack_documents
 from ordermill.llm.perspectives import rotate_perspectives
 from ordermill.llm.pivot_index import near_duplicate_vectors
 from ordermill.llm.quality_svm import fit_quality, quality_score
+from ordermill.llm.rotated_kmeans import cluster_vectors, with_inertia
 from ordermill.llm.samples import labelled_sample
 from ordermill.llm.simhash import near_duplicates
 from ordermill.llm.toxic_spans import fit_spans, toxicity
 from ordermill.llm.url_rules import judge_urls
+from ordermill.llm.word_runs import word_runs
 from ordermill.sources.tables import read_table
 
 #: Labelled documents of each class that a classifier is fitted on, at most.
@@ -99,3 +102,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a training run uses, in which pass and position, at flattened source weights."""
     docs = read_table(spark, folder, "documents")
     return mix_sources(docs).select("doc_id", "source", "mix.*")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which training sequence every document, or piece of a long one, goes to, and where in it."""
+    return pack_documents(read_table(spark, folder, "documents"), read_tokenizer(), with_ids=False)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding, with distances and the centroid's digest."""
+    found = with_inertia(cluster_vectors(read_table(spark, folder, "embeddings")))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of every document that repeat with a fixed period: their number, the one with the most
+    repeats, and digests of the whole list and of the text without the repeats."""
+    found = docs.select("doc_id", word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("rank"), r["start"], r["period"], r["length"]))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("most", F.array_min(ranked))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
