@@ -51,6 +51,22 @@ def as_staging_rows(clean: DataFrame, batch_seq: int | Column, loaded_at: dt.dat
     )
 
 
+# Keys of one batch that are sent to every task reading a growing table, at most.
+MAX_SENT_KEYS = 1_000_000
+
+
+def keys_present(history: DataFrame, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The keys of `rows`, which should be stored, that a growing table already holds.
+
+    Up to MAX_SENT_KEYS rows, their keys are sent to the table's tasks, and the table is read but not
+    shuffled. Larger batches meet the table in a shuffle.
+    """
+    wanted = rows.select(*key)
+    if wanted.limit(MAX_SENT_KEYS + 1).count() <= MAX_SENT_KEYS:
+        wanted = F.broadcast(wanted)
+    return join_null_safe(history.select(*key), wanted, list(key), "left_semi").distinct()
+
+
 def load_staging(clean: DataFrame, staging: DataFrame, batch_seq: int,
                  loaded_at: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Rows to append: clean rows whose (order_id, product_id) is not staged yet.
@@ -94,7 +110,8 @@ def load_counts(clean: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """Place global aggregates (one row each) next to each other in one row."""
+    """Place global aggregates (one row each) next to each other, or next to every row of the first
+    table."""
     out = single_rows[0].withColumn("_one", F.lit(1))
     for other in single_rows[1:]:
         out = out.join(F.broadcast(other.withColumn("_one", F.lit(1))), "_one")
@@ -202,22 +219,6 @@ def fact_rows(staging: DataFrame, customers: DataFrame, products: DataFrame,
         "discount", "profit", "source_month", "batch_loaded_at")
 
 
-def keys_present(history: DataFrame, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """The keys of `rows` that a growing table already holds. When `rows` is small, its keys are
-    sent to the history's tasks, and the history itself is not shuffled."""
-    return join_null_safe(history.select(*key), rows.select(*key), list(key), "left_semi").distinct()
-
-
-def new_facts(staging: DataFrame, customers: DataFrame, products: DataFrame,
-              places: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Fact rows to append: those whose (order_id, product_sk) is not loaded yet."""
-    rows = fact_rows(staging, customers, products, places)
-    if existing is None:
-        return rows
-    return join_null_safe(rows, existing.select("order_id", "product_sk"),
-                          ["order_id", "product_sk"], "left_anti")
-
-
 def check_constraints(rows: DataFrame, not_null: tuple[str, ...], lengths: tuple[tuple[str, int], ...],
                       key: tuple[str, ...], key_name: str | None = None) -> DataFrame:
     """How many rows break each not-null, length and key constraint; one row per check, violated
@@ -235,6 +236,18 @@ def check_constraints(rows: DataFrame, not_null: tuple[str, ...], lengths: tuple
         for i, (kind, column, limit, _) in enumerate(checks)])))
 
 
+def broken_constraints(not_null: tuple[str, ...] = STAGING_NOT_NULL,
+                       lengths: tuple[tuple[str, int], ...] = MAX_LENGTHS) -> Column:
+    """The not-null and length checks that a row breaks, such as 'not_null city'; empty if none.
+
+    Each kind of check follows the column order of the order lines.
+    """
+    place = {c: i for i, c in enumerate((*TYPED_ORDER_COLUMNS, "source_file_name"))}
+    checks = [(f"not_null {c}", F.col(c).isNull()) for c in sorted(not_null, key=place.get)]
+    checks += [(f"max_length {c}", F.length(c) > limit) for c, limit in sorted(lengths, key=lambda x: place[x[0]])]
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in checks]))
+
+
 def constraint_violations(staging: DataFrame) -> DataFrame:
     """Rows breaking each not-null, length and key constraint of staging; one row per check."""
     return check_constraints(staging, STAGING_NOT_NULL, MAX_LENGTHS, BUSINESS_KEY)

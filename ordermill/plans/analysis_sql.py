@@ -126,3 +126,52 @@ SELECT p.*, a.n AS orders_a, b.n AS orders_b,
        orders_together * (SELECT count(DISTINCT order_id) FROM fact) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM pairs p JOIN orders a ON a.product_id = product_a JOIN orders b ON b.product_id = product_b
 """
+
+DOUBLE_BOOKED_SALES_SQL = f"""
+SELECT customer_id, product_id, order_date, quantity, sales, count(*) AS bookings,
+       coalesce(list(order_id ORDER BY order_id) FILTER (order_id IS NOT NULL), []) AS order_ids,
+       count(order_id) = count(*) AND count(DISTINCT lower(replace(order_id, ' ', ''))) = 1 AS same_order,
+       sales * (count(*) - 1) AS excess_sales
+FROM {AFTER_RUN_STAGING}
+WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
+  AND quantity IS NOT NULL AND sales IS NOT NULL
+GROUP BY customer_id, product_id, order_date, quantity, sales HAVING count(*) > 1
+"""
+
+MISSING_DELIVERIES_SQL = f"""
+WITH f AS (
+  SELECT regexp_extract(path, '[^/!]+$') AS source_file FROM landed_files
+), named AS (
+  SELECT source_file, regexp_extract(source_file, {_BRANCH}, 1) AS branch,
+         CAST(regexp_extract(source_file, {_BRANCH}, 2) || '-01' AS DATE) AS m, count(*) AS files
+  FROM f WHERE regexp_matches(source_file, '(?i)[.](csv|xlsx)$') AND regexp_matches(source_file, {_BRANCH})
+  GROUP BY ALL
+), seen AS (
+  SELECT branch, m, sum(files) AS files,
+         sum((SELECT count(*) FROM order_lines o WHERE o.source_file = named.source_file)) AS row_count
+  FROM named GROUP BY ALL
+), months AS (
+  SELECT branch, CAST(unnest(generate_series(min(m), (SELECT max(m) FROM seen), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM seen GROUP BY branch
+), complete AS (
+  SELECT branch, m, coalesce(files, 0) AS files, coalesce(row_count, 0) AS row_count
+  FROM months LEFT JOIN seen USING (branch, m)
+), compared AS (
+  SELECT *, (SELECT median(p.row_count) FROM complete p WHERE p.branch = c.branch AND p.row_count > 0
+             AND p.m < c.m AND p.m >= c.m - INTERVAL 12 MONTH) AS usual_rows
+  FROM complete c
+)
+SELECT branch, strftime(m, '%Y-%m') AS month, files, row_count,
+       CASE WHEN files = 0 THEN 'missing' WHEN row_count = 0 THEN 'empty' ELSE 'delivered' END AS status,
+       usual_rows, row_count / usual_rows AS share_of_usual
+FROM compared
+"""
+
+CUSTOMER_RETENTION_SQL = star_cte(AFTER_RUN_STAGING) + """
+, won AS (SELECT customer_sk, date_trunc('month', min(order_date)) AS m FROM fact GROUP BY 1)
+SELECT strftime(w.m, '%Y-%m') AS first_month, date_diff('month', w.m, f.order_date) AS months_since,
+       (SELECT count(*) FROM won x WHERE x.m = w.m) AS customers, count(DISTINCT customer_sk) AS active_customers,
+       count(DISTINCT customer_sk) / (SELECT count(*) FROM won x WHERE x.m = w.m) AS retention,
+       coalesce(sum(sales), 0) AS total_sales
+FROM fact f JOIN won w USING (customer_sk) GROUP BY w.m, months_since
+"""

@@ -2,14 +2,16 @@
 
 `run_order_etl` is the one entry point. Each stage also runs on its own:
 `audit_landed_files`, `clean_and_quarantine`, `load_warehouse_from` and `publish_marts`.
-A failed stage is logged and re-raised; what earlier stages wrote stays, and a rerun
-catches up because every load anti-joins what is already stored.
+A failed step is logged and re-raised. A journal holds the steps that a run has finished, so the same
+run started again goes on after them. What a step wrote before it failed does no harm: every load
+anti-joins what is already stored, and tables are replaced in one step.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from ordermill.operators import warehouse as wh
 from ordermill.plans.ingest import ingest_landing
 from ordermill.plans.warehouse_queries import load_into
 from ordermill.sinks import reports as out
+from ordermill.sinks.table_parts import current_parts, switch_parts
 from ordermill.sinks.warehouse_store import (
     CUSTOMER_MART, CUSTOMER_TABLE, FACT_TABLE, GEOGRAPHY_TABLE, PRODUCT_MART, PRODUCT_TABLE,
     SALES_MART, Warehouse,
@@ -28,6 +31,9 @@ from ordermill.sinks.warehouse_store import (
 
 log = logging.getLogger("ordermill")
 
+# Journal entry of a run whose landing held no readable order file.
+NOTHING_READ = "nothing_read"
+
 MART_NAMES = {SALES_MART: "dm_sales_by_state_month", CUSTOMER_MART: "dm_best_customers",
               PRODUCT_MART: "dm_products_by_state"}
 MART_SCHEMAS = {"dm_sales_by_state_month": schemas.MART_SALES_BY_STATE_MONTH,
@@ -136,22 +142,38 @@ def export_marts(spark: SparkSession, tables: dict[str, DataFrame], export_root:
 
 def run_order_etl(spark: SparkSession, landing_root: str, warehouse_root: str,
                   run_time: dt.datetime = wh.DEFAULT_RUN_TIME, run_root: str | None = None,
-                  landing_log: DataFrame | None = None) -> DataFrame:
-    """One run from landed files to published marts; returns the monthly state sales mart."""
+                  landing_log: DataFrame | None = None, violations: str = "append") -> DataFrame:
+    """One run from landed files to published marts; returns the monthly state sales mart.
+
+    A run that stopped is continued by a call with the same run_time, on the files it had read by
+    then; after a run that ended, such a call starts a new one. `violations` says what the load does
+    with rows that break a constraint, see `load_into`.
+    """
     run_id = run_id_of(run_time)
     run_root = run_root or f"{warehouse_root}/runs"
     store = Warehouse(spark, warehouse_root).ensure()
-    stage = "audit"
-    try:
-        audited = audit_landed_files(spark, landing_root, run_root, run_id, landing_log)
-        if audited.audited is not None:
-            stage = "clean"
-            cleaned = clean_and_quarantine(spark, audited.audited, run_root, run_id)
-            stage = "load"
-            load_into(store, cleaned.clean, run_time)
-        stage = "publish"
-        publish_marts(spark, store, f"{warehouse_root}/exports/{run_id}")
-    except Exception:
-        log.exception("order run %s failed during %s", run_id, stage)
-        raise
+    journal, snapshots = f"{run_root}/journal/{run_id}", f"{run_root}/snapshots/{run_id}"
+    done = [path.rsplit("/", 1)[1] for path in current_parts(spark, journal)]
+
+    def finish(step: str, work: Callable[[], object]) -> None:
+        if step in done:
+            return
+        try:
+            work()
+        except Exception:
+            log.exception("order run %s failed during %s", run_id, step)
+            raise
+        done.append(step)
+        switch_parts(spark, journal, [f"{journal}/{name}" for name in done])
+
+    def read_landing() -> None:
+        if audit_landed_files(spark, landing_root, run_root, run_id, landing_log).audited is None:
+            done.append(NOTHING_READ)
+
+    finish("audit", read_landing)
+    if NOTHING_READ not in done:
+        finish("clean", lambda: clean_and_quarantine(spark, spark.read.parquet(f"{snapshots}/audited"), run_root, run_id))
+        finish("load", lambda: load_into(store, spark.read.parquet(f"{snapshots}/cleaned"), run_time, violations))
+    finish("publish", lambda: publish_marts(spark, store, f"{warehouse_root}/exports/{run_id}"))
+    switch_parts(spark, journal, [])
     return store.read(SALES_MART)

@@ -9,16 +9,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.operators import clean, marts, warehouse as wh
+from ordermill.operators import clean, marts, places, warehouse as wh
 from ordermill.operators.ranking import ensure_checkpoint_dir, join_null_safe
 from ordermill.plans.star import star_from_staging
-from ordermill.schemas import APPEND_CONSTRAINTS, GEOGRAPHY_COLUMNS, MAX_LENGTHS, SOURCE_MONTH_LENGTH
+from ordermill.schemas import (
+    APPEND_CONSTRAINTS, BUSINESS_KEY, GEOGRAPHY_COLUMNS, MAX_LENGTHS, SOURCE_MONTH_LENGTH, STAGING_NOT_NULL,
+)
+from ordermill.sinks.table_parts import current_parts, switch_parts
 from ordermill.sinks.warehouse_store import (
     CUSTOMER_MART, CUSTOMER_TABLE, FACT_TABLE, GEOGRAPHY_TABLE, LOAD_TABLES, PRODUCT_MART, PRODUCT_TABLE,
-    SALES_MART, STAGING_TABLE, Warehouse, scratch_root,
+    REJECT_TABLE, SALES_MART, STAGING_TABLE, Warehouse, scratch_root,
 )
 from ordermill.sources.tables import read_merged_feed, read_staging
 
@@ -65,30 +68,57 @@ class ConstraintViolation(RuntimeError):
     """Rows about to be appended break a warehouse constraint and failing was requested."""
 
 
+# What a load does with rows that break a constraint: append them and record the counts, set staging
+# rows aside in the reject table, or stop before the table is changed.
+VIOLATION_CHOICES = ("append", "reject", "fail")
+
+
 def stage_batch(warehouse: Warehouse, clean_rows: DataFrame, run_time: dt.datetime = RUN_TIME,
-                fail_on_violation: bool = False, seq: int | None = None) -> int:
+                violations: str = "append", seq: int | None = None) -> int:
     """Append a cleaned batch's unseen keys to staging; returns the batch number used: `seq`, or
     the one after the last batch that staged a row.
 
-    The batch and the rows to append are checkpointed once, so the constraint check, the
-    load counts and the append all see the same rows and the batch is cleaned only once.
-    Violations and counts are recorded under the warehouse's audit folder by batch number.
+    The cleaned rows, one per key, and the rows to append are stored once. What the load counts and
+    checks is counted while they are stored, and recorded in the warehouse's audit folder under a
+    number of its own, so that no load overwrites another's record. `violations` is one of
+    VIOLATION_CHOICES; a rejected key is not staged, so a later load can bring the mended row.
     """
+    if violations not in VIOLATION_CHOICES:
+        raise ValueError(f"violations must be one of {VIOLATION_CHOICES}")
+    ensure_checkpoint_dir(warehouse.spark)
     staging = warehouse.read(STAGING_TABLE)
     seq = wh.next_batch_seq(staging) if seq is None else seq
-    clean_rows = clean_rows.checkpoint(eager=True)
-    new = wh.load_staging(clean_rows, staging, seq, run_time).checkpoint(eager=True)
-    violations = wh.constraint_violations(new).withColumn("batch_seq", F.lit(seq).cast("bigint"))
-    violations.write.mode("overwrite").parquet(
-        f"{warehouse.root}/audit/constraint_violations/batch_seq={seq}")
-    counts = wh.load_counts(clean_rows, staging).withColumn("batch_seq", F.lit(seq).cast("bigint"))
-    counts.write.mode("overwrite").parquet(f"{warehouse.root}/audit/load_counts/batch_seq={seq}")
-    if fail_on_violation and violations.where(F.col("violating_rows") > 0).limit(1).count():
-        raise ConstraintViolation(f"staging batch {seq} breaks warehouse constraints")
-    warehouse.append(STAGING_TABLE, new)
+    incoming, added = Observation(), Observation()
+    clean_rows = clean_rows.observe(incoming, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    staged = wh.keys_present(staging, clean_rows, BUSINESS_KEY)
+    checks = [("not_null", c, None, F.col(c).isNull()) for c in STAGING_NOT_NULL]
+    checks += [("max_length", c, limit, F.length(c) > limit) for c, limit in MAX_LENGTHS]
+    new = wh.load_staging(clean_rows, staged, seq, run_time).withColumn("broken", wh.broken_constraints())
+    new = new.observe(added, F.count(F.lit(1)).alias("rows"), F.count_if(F.size("broken") > 0).alias("broken"),
+                      *[F.count_if(broken).alias(f"check_{i}") for i, (*_, broken) in enumerate(checks)]).checkpoint(eager=True)
+    found = added.get
+    _record_load(warehouse, "constraint_violations", "batch_seq long, check_type string, column_name string, "
+                 "limit_value int, violating_rows long",
+                 [(seq, kind, column, limit, found[f"check_{i}"]) for i, (kind, column, limit, _) in enumerate(checks)])
+    inserted = found["rows"] - (found["broken"] if violations == "reject" else 0)
+    _record_load(warehouse, "load_counts", "batch_seq long, incoming_rows long, skipped_rows long, "
+                 "rejected_rows long, inserted_rows long",
+                 [(seq, incoming.get["rows"], incoming.get["rows"] - found["rows"], found["rows"] - inserted, inserted)])
+    if found["broken"] and violations == "fail":
+        raise ConstraintViolation(f"{found['broken']} rows of staging batch {seq} break its constraints")
+    if violations == "reject":
+        warehouse.append(REJECT_TABLE, new.where(F.size("broken") > 0))
+        new = new.where(F.size("broken") == 0)
+    if inserted:
+        warehouse.append(STAGING_TABLE, new)
     return seq
 
 
+def _record_load(warehouse: Warehouse, report: str, schema: str, rows: list[tuple]) -> None:
+    path = f"{warehouse.root}/audit/{report}/load={uuid.uuid4().hex}"
+    warehouse.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+
+
 def load_staging(spark, tables_dir, warehouse_root: str | None = None):
     """Stage this run's cleaned feed on top of earlier staging; returns the appended rows."""
     store = Warehouse(spark, warehouse_root or scratch_root(spark, "load-staging"))
@@ -115,20 +145,18 @@ def append_checked(store: Warehouse, table: str, rows: DataFrame, report: str,
     return rows
 
 
-def load_dimensions_and_facts(store: Warehouse, run_time: dt.datetime = RUN_TIME,
-                              staging: DataFrame | None = None, report: str = "latest",
+def load_dimensions_and_facts(store: Warehouse, run_time: dt.datetime = RUN_TIME, report: str = "latest",
                               fail_on_violation: bool = False) -> DataFrame:
-    """Append unseen members and facts of the whole staging, or of the given part of it.
+    """Append the members and facts of the staged batches that earlier loads did not finish.
 
-    Each step re-reads what is stored, so a run that stopped partway catches up on rerun
-    and already written members keep their keys. Every append is checked first; the counts go
-    to the warehouse's audit folder under `report`. Returns the appended fact rows.
+    The last batch carried over is noted once all tables have its rows. A load that stopped partway
+    is so caught up on by the next, in which members already written keep their keys and facts
+    already written are skipped. Every append is checked first; the counts go to the warehouse's
+    audit folder under `report`. Returns the appended fact rows.
     """
-    facts = store.read(FACT_TABLE)
-    if staging is None:
-        staging = store.read(STAGING_TABLE)
-    else:
-        facts = facts.join(staging.select("order_id").distinct(), "order_id", "left_semi")
+    done = loaded_through(store)
+    staging = store.read(STAGING_TABLE).where(F.col("batch_seq") > done)
+    last = staging.agg(F.max("batch_seq")).first()[0]
 
     def append(table: str, rows: DataFrame) -> DataFrame:
         return append_checked(store, table, rows, report, fail_on_violation)
@@ -136,9 +164,26 @@ def load_dimensions_and_facts(store: Warehouse, run_time: dt.datetime = RUN_TIME
     append(CUSTOMER_TABLE, wh.new_customers(staging, store.read(CUSTOMER_TABLE), run_time))
     append(PRODUCT_TABLE, wh.new_products(staging, store.read(PRODUCT_TABLE), run_time))
     append(GEOGRAPHY_TABLE, wh.new_places(staging, store.read(GEOGRAPHY_TABLE)))
-    return append(FACT_TABLE, wh.new_facts(
-        staging, store.read(CUSTOMER_TABLE), store.read(PRODUCT_TABLE), store.read(GEOGRAPHY_TABLE),
-        facts))
+    rows = wh.fact_rows(staging, store.read(CUSTOMER_TABLE), store.read(PRODUCT_TABLE), store.read(GEOGRAPHY_TABLE))
+    rows = rows.checkpoint(eager=True)
+    loaded = wh.keys_present(store.read(FACT_TABLE), rows, FACT_KEY)
+    facts = append(FACT_TABLE, join_null_safe(rows, loaded, FACT_KEY, "left_anti"))
+    if last is not None:
+        note_loaded(store, last)
+    return facts
+
+
+FACT_KEY = ("order_id", "product_sk")
+
+
+def loaded_through(store: Warehouse) -> int:
+    """The last staged batch whose members and facts are all in the warehouse; -1 for none."""
+    notes = [p.rsplit("-", 1)[1] for p in current_parts(store.spark, f"{store.root}/progress")]
+    return int(notes[0]) if notes else -1
+
+
+def note_loaded(store: Warehouse, batch_seq: int) -> None:
+    switch_parts(store.spark, f"{store.root}/progress", [f"{store.root}/progress/batch-{batch_seq}"])
 
 
 def check_warehouse_constraints(spark, tables_dir):
@@ -150,58 +195,96 @@ def check_warehouse_constraints(spark, tables_dir):
         "table_name", "check_type", "column_name", "limit_value", "violating_rows")
 
 
-def load_into(store: Warehouse, clean_rows: DataFrame, run_time: dt.datetime = RUN_TIME) -> int:
+def load_into(store: Warehouse, clean_rows: DataFrame, run_time: dt.datetime = RUN_TIME,
+              violations: str = "append") -> int:
+    """Stage a cleaned batch, then append its members and facts; returns the batch number.
+
+    With violations="fail" the load stops before it changes a table whose constraints the rows break.
+    With "reject" staging rows that break one are set aside.
+    """
     store.ensure()
-    seq = stage_batch(store, clean_rows, run_time)
-    load_dimensions_and_facts(store, run_time)
+    seq = stage_batch(store, clean_rows, run_time, violations)
+    load_dimensions_and_facts(store, run_time, fail_on_violation=violations == "fail")
     return seq
 
 
 def load_warehouse(spark, tables_dir, warehouse_root: str | None = None,
-                   run_time: dt.datetime = RUN_TIME):
+                   run_time: dt.datetime = RUN_TIME, violations: str = "append"):
     """Load order_lines on top of the staged orders; returns the fact table after the run."""
     store = Warehouse(spark, warehouse_root or scratch_root(spark, "load-warehouse"))
     store.adopt_staging(read_staging(spark, tables_dir))
-    load_into(store, _clean(spark, tables_dir), run_time)
+    load_into(store, _clean(spark, tables_dir), run_time, violations)
     return store.read(FACT_TABLE)
 
 
+def load_with_rejects(spark, tables_dir):
+    """Load order_lines with the staging constraints enforced; returns the rows set aside."""
+    store = Warehouse(spark, scratch_root(spark, "load-rejects"))
+    store.adopt_staging(read_staging(spark, tables_dir))
+    load_into(store, _clean(spark, tables_dir), violations="reject")
+    return store.read(REJECT_TABLE).select(*BUSINESS_KEY, "row_id", "source_file_name", "sales", "broken")
+
+
 def reload_staging(store: Warehouse, clean_rows: DataFrame, first_batch: int,
                    run_time: dt.datetime = RUN_TIME) -> DataFrame:
     """Replace the staged batches from `first_batch` on by what the delivered files hold now, and
     bring dimensions, facts and marts in line. Returns the lines that were changed or removed.
 
-    The old and the new staging are stored under the warehouse's reload folder before any table is
-    replaced, so a stop on the way loses nothing. Members that stay keep their surrogate keys.
+    Every table shows its old rows until all new ones are written. A stop on the way loses nothing: a
+    reload with the same inputs ends as an unbroken one does. Members that stay keep their surrogate
+    keys. After a restart only the lines that it changed itself are returned.
     """
     ensure_checkpoint_dir(store.spark)
-    folder = f"{store.root}/reload/{uuid.uuid4().hex}"
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return store.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    before = stored(store.read(STAGING_TABLE), "staging_before")
+    before = store.read(STAGING_TABLE)
     left = before.where(F.col("batch_seq") < first_batch)
     new = wh.load_staging(clean_rows, left, wh.next_batch_seq(left), run_time)
-    staging = stored(left.unionByName(new), "staging")
-    store.replace(STAGING_TABLE, staging)
+    note_loaded(store, min(loaded_through(store), first_batch - 1))  # later loads carry over what a stop leaves undone
+    store.replace(STAGING_TABLE, left.unionByName(new))
+    staging = store.read(STAGING_TABLE)
 
-    old = {t: stored(store.read(t), t) for t in (CUSTOMER_TABLE, PRODUCT_TABLE, GEOGRAPHY_TABLE)}
+    realign_star(store, run_time)
+    return wh.reloaded_lines(before, staging)
+
+
+def realign_star(store: Warehouse, run_time: dt.datetime = RUN_TIME) -> None:
+    """Bring dimensions, facts and marts in line with a staging table that was changed, not only
+    extended. Members that stay keep their surrogate keys."""
+    staging = store.read(STAGING_TABLE)
+    old = {t: store.read(t) for t in (CUSTOMER_TABLE, PRODUCT_TABLE, GEOGRAPHY_TABLE)}
     customers = wh.realigned_members(old[CUSTOMER_TABLE], staging, "customer_id", ("customer_name", "segment"))
     products = wh.realigned_members(old[PRODUCT_TABLE], staging, "product_id",
                                     ("product_name", "sub_category", "category"))
-    places = join_null_safe(old[GEOGRAPHY_TABLE], staging, GEOGRAPHY_COLUMNS, "left_semi")
+    stayed = join_null_safe(old[GEOGRAPHY_TABLE], staging, GEOGRAPHY_COLUMNS, "left_semi")
     store.replace(CUSTOMER_TABLE, customers.unionByName(wh.new_customers(staging, old[CUSTOMER_TABLE], run_time)))
     store.replace(PRODUCT_TABLE, products.unionByName(wh.new_products(staging, old[PRODUCT_TABLE], run_time)))
-    store.replace(GEOGRAPHY_TABLE, places.unionByName(wh.new_places(staging, old[GEOGRAPHY_TABLE])))
-    customers, products, places = (store.read(t) for t in old)
-    store.replace(FACT_TABLE, wh.fact_rows(staging, customers, products, places))
+    store.replace(GEOGRAPHY_TABLE, stayed.unionByName(wh.new_places(staging, old[GEOGRAPHY_TABLE])))
+    customers, products, geography = (store.read(t) for t in old)
+    store.replace(FACT_TABLE, wh.fact_rows(staging, customers, products, geography))
     facts = store.read(FACT_TABLE)
-    store.replace(SALES_MART, marts.sales_by_state_month(facts, places))
+    store.replace(SALES_MART, marts.sales_by_state_month(facts, geography))
     store.replace(CUSTOMER_MART, marts.best_customers(facts, customers))
-    store.replace(PRODUCT_MART, marts.products_by_state(facts, products, places))
-    return wh.reloaded_lines(before, staging)
+    store.replace(PRODUCT_MART, marts.products_by_state(facts, products, geography))
+    note_loaded(store, wh.next_batch_seq(staging) - 1)
+
+
+def conform_staged_places(store: Warehouse, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Correct staged lines whose country, state or region differs from what their place has on
+    others, and rebuild the star and marts from them. Returns one row per place."""
+    ensure_checkpoint_dir(store.spark)
+    staging = store.read(STAGING_TABLE)
+    agreed = places.agreed_places(staging).checkpoint()
+    note_loaded(store, -1)  # if this stops, the next load goes through all of staging
+    store.replace(STAGING_TABLE, places.corrected_rows(staging, agreed))
+    realign_star(store, run_time)
+    return agreed.select("city", "postal_code", "country", "state", "region", "row_count", "corrected_rows")
+
+
+def conform_places(spark, tables_dir, warehouse_root: str | None = None):
+    """Load order_lines, then give every ship-to place one country, state and region."""
+    store = Warehouse(spark, warehouse_root or scratch_root(spark, "places"))
+    store.adopt_staging(read_staging(spark, tables_dir))
+    stage_batch(store, _clean(spark, tables_dir))
+    return conform_staged_places(store)
 
 
 def reload_batches(spark, tables_dir, first_batch: int = 22):

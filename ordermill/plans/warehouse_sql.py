@@ -169,3 +169,33 @@ def _append_checks() -> str:
 
 
 CHECK_WAREHOUSE_CONSTRAINTS_SQL = star_cte(AFTER_RUN_STAGING) + _append_checks()
+
+_ORDERED = [*_TYPED.split(", "), "source_file_name"]
+_BROKEN = ", ".join(
+    [f"CASE WHEN {c} IS NULL THEN 'not_null {c}' END" for c in sorted(_NOT_NULL, key=_ORDERED.index)]
+    + [f"CASE WHEN length({c}) > {n} THEN 'max_length {c}' END" for c, n in sorted(_LENGTHS, key=lambda x: _ORDERED.index(x[0]))])
+LOAD_WITH_REJECTS_SQL = f"""
+SELECT * FROM (
+  SELECT order_id, product_id, row_id, source_file_name, sales,
+         list_filter([{_BROKEN}], lambda x: x IS NOT NULL) AS broken FROM {NEW_STAGING})
+WHERE len(broken) > 0
+"""
+
+CONFORM_PLACES_SQL = f"""
+WITH v AS (
+  SELECT city, postal_code, country, state, region, count(*) AS n FROM {AFTER_RUN_STAGING}
+  WHERE city IS NOT NULL AND postal_code IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY city, postal_code) AS row_count, row_number() OVER (
+    PARTITION BY city, postal_code
+    ORDER BY (country IS NULL)::INT + (state IS NULL)::INT + (region IS NULL)::INT, n DESC,
+             country NULLS LAST, state NULLS LAST, region NULLS LAST) AS r
+  FROM v
+)
+SELECT city, postal_code, country, state, region, row_count, row_count - n AS corrected_rows FROM ranked WHERE r = 1
+"""
+
+RESUME_RELOAD_AFTER_STOP_SQL = f"""
+SELECT * FROM {_LEFT} UNION ALL BY NAME
+SELECT * FROM {_staged_rows(clean_rows_sql(), _LEFT, f"(SELECT coalesce(max(batch_seq), 0) FROM {_LEFT}) + 1")}
+"""

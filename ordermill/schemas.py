@@ -49,6 +49,9 @@ CLEAN_FEED = _struct(*_TYPED_ORDER, ("source_file", S))
 STAGING = _struct(*_TYPED_ORDER, ("source_file_name", S), ("source_month", S),
                   ("batch_loaded_at", TS), ("batch_seq", L))
 
+# Rows that a load kept out of staging, with the checks they break.
+REJECTS = T.StructType([*STAGING.fields, T.StructField("broken", T.ArrayType(S))])
+
 DIM_CUSTOMER = _struct(("customer_sk", L), ("customer_id", S), ("customer_name", S),
                        ("segment", S), ("is_current", B), ("effective_from", TS),
                        ("effective_to", TS))

@@ -1,7 +1,8 @@
 """A Parquet warehouse with four layers (stg, mdm, dwh, dm) under one root folder.
 
-Tables are folders of Parquet files addressed by `layer.table`. Loads append; marts are
-replaced whole. Appends are idempotent because every load anti-joins the table first.
+Tables are addressed by `layer.table`. Every append and replacement becomes visible in one step,
+whole or not at all; `table_parts` says how. Loads append, and appends are idempotent because every
+load anti-joins the table first; marts are replaced whole.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.sinks.table_parts import current_parts, path_exists, switch_parts, write_part
 
 STAGING_TABLE = "stg.stg_orders_raw"
+REJECT_TABLE = "stg.stg_order_rejects"
 CUSTOMER_TABLE = "mdm.mdm_dim_customer"
 PRODUCT_TABLE = "mdm.mdm_dim_product"
 GEOGRAPHY_TABLE = "mdm.mdm_dim_geography"
@@ -34,14 +37,7 @@ MART_TABLES = {
     CUSTOMER_MART: schemas.MART_BEST_CUSTOMERS,
     PRODUCT_MART: schemas.MART_PRODUCTS_BY_STATE,
 }
-ALL_TABLES = {**LOAD_TABLES, **MART_TABLES}
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+ALL_TABLES = {**LOAD_TABLES, **MART_TABLES, REJECT_TABLE: schemas.REJECTS}
 
 
 def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -62,14 +58,18 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def ensure(self) -> "Warehouse":
-        """Create the four layers and the load and mart tables when absent."""
-        for table, schema in ALL_TABLES.items():
+        """Create the load, mart and reject tables when absent."""
+        for table in ALL_TABLES:
             if not path_exists(self.spark, self.path(table)):
-                self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(table))
+                switch_parts(self.spark, self.path(table), [])
         return self
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(ALL_TABLES[table]).parquet(self.path(table))
+        """The table's rows as they are now; a later append or replacement doesn't change them."""
+        parts = current_parts(self.spark, self.path(table))
+        if not parts:
+            return self.spark.createDataFrame([], ALL_TABLES[table])
+        return self.spark.read.schema(ALL_TABLES[table]).parquet(*parts)
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         schema = ALL_TABLES[table]
@@ -80,11 +80,16 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows by column name; columns the rows lack are stored as NULL."""
-        self._conform(table, df).write.mode("append").parquet(self.path(table))
+        part = write_part(self.path(table), self._conform(table, df))
+        self.switch(table, [*current_parts(self.spark, self.path(table)), part])
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace a mart's contents completely."""
-        self._conform(table, df).write.mode("overwrite").parquet(self.path(table))
+        """Replace a table's contents completely. The rows may come from the table itself."""
+        self.switch(table, [write_part(self.path(table), self._conform(table, df))])
+
+    def switch(self, table: str, parts: list[str]) -> None:
+        """The last step of every change: from now on the table consists of these parts."""
+        switch_parts(self.spark, self.path(table), parts)
 
     def adopt_staging(self, staging: DataFrame) -> bool:
         """Start an empty warehouse from staging loaded by earlier runs; no-op otherwise."""
