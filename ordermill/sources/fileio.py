@@ -20,17 +20,3 @@ def open_filesystem(path: str):
     import pyarrow.fs as pafs
 
     return pafs.FileSystem.from_uri(to_uri(path))
-
-
-def read_first_line(path: str) -> bytes:
-    """The bytes of a file's first line, without the line break."""
-    fs, inner = open_filesystem(path)
-    out = bytearray()
-    with fs.open_input_stream(inner) as f:
-        while chunk := f.read(65536):
-            cut = chunk.find(b"\n")
-            if cut >= 0:
-                out += chunk[:cut]
-                break
-            out += chunk
-    return bytes(out).rstrip(b"\r")

@@ -216,3 +216,69 @@ def test_export_reads_back_exactly(spark, tmp_path):
         export_csv(df, f"{tmp_path}/{name}", packing)
         back = read_csv_export(spark, f"{tmp_path}/{name}", df.schema)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_headers_and_faults_of_real_exports(spark, tmp_path_factory):
+    # all files are made up for the test
+    root = str(tmp_path_factory.mktemp("exports"))
+    names = "Order ID|Product ID|Product Name"
+    files = {
+        "quoted.csv": '"Order ID"|"Product ID"|"Product Name"\r\nO1|P1|x\r\n', "blank.csv": f"\r\n\n{names}\nO2|P2|x\n\nO3|P2|y",
+        "short.csv": f"{names}\nO4\nO5|P5", "wide.csv": f"{names}\nO6|P6|x\nO7|P7|x|y\n", "open.csv": f'{names}\nO8|P8|x\n"',
+        "inside.csv": f'{names}\nO9|P9|5" pipe\n', "only_header.csv": names, "only_blank.csv": "\n\n", "none.csv": "",
+    }
+    for name, text in files.items():
+        _put(root, name, text.encode("cp1252"))
+    got = ingest_landing(spark, f"{root}/", str(tmp_path_factory.mktemp("run4")))
+    assert {r["order_id"] for r in got.feed.collect()} == {"O1", "O2", "O3", "O4", "O5", "O9"}
+    assert {r["product_name"] for r in got.feed.where("order_id = 'O9'").collect()} == {'5" pipe'}
+    assert {r["path"]: (r["outcome"], r["reason"], r["rows_read"]) for r in got.accounts.collect()} == {
+        "quoted.csv": ("read", None, 1), "blank.csv": ("read", None, 2), "short.csv": ("read", None, 2),
+        "inside.csv": ("read", None, 1), "only_header.csv": ("read", None, 0), "wide.csv": ("skipped", "malformed", 0),
+        "open.csv": ("skipped", "malformed", 0), "only_blank.csv": ("skipped", "malformed", 0), "none.csv": ("skipped", "empty", 0)}
+
+
+def test_pieces_of_a_large_file_hold_every_row_once(tmp_path, monkeypatch):
+    """Files are cut at every possible place, also within quoted line breaks and doubled quotes."""
+    import csv
+    import random
+
+    from ordermill.sources import delimited
+
+    random.seed(4)
+    cells = ["a", "", 'say "hi"', "two\nlines", "|", '\n"\n', "long " * 9, "\r\n\n", '""']
+    path = tmp_path / "large.csv"
+    for _ in range(6):
+        rows = [[f"O{n}", random.choice(cells), random.choice(cells)] for n in range(40)]
+        with open(path, "w", newline="", encoding="cp1252") as f:
+            csv.writer(f, delimiter="|").writerows([["Order ID", "Product Name", "City"], *rows])
+        size = path.stat().st_size
+        for length in (1, 7, 64, 300):
+            monkeypatch.setattr(delimited, "MORE_BYTES", random.choice([3, 50]))
+            found, opened = [], False
+            for start in range(0, size, length):
+                for part in delimited._read_piece(str(path), start, size, length, opened):
+                    assert part["_error"].isna().all()
+                    found += part[["order_id", "product_name", "city"]].values.tolist()
+                with open(path, "rb") as f:
+                    opened = delimited.open_at_end(delimited._span(f, start, size, length)[1], opened)
+            assert found == rows
+
+
+def test_large_files_are_read_by_many_tasks(spark, tmp_path):
+    from ordermill.sources.delimited import read_delimited
+
+    text = "Order ID|Product Name\n" + "".join(f'O{n}|"line {n}\nand more"\n' for n in range(200))
+    _put(str(tmp_path), "large.csv", text.encode())
+    files = spark.createDataFrame([(f"file:{tmp_path}/large.csv", len(text))], "path string, size_bytes long")
+    rows = read_delimited(files, piece_bytes=1000)
+    assert rows.select("_piece").distinct().count() > 3
+    found = [(r["order_id"], r["product_name"]) for r in rows.orderBy("_piece", "_place").collect()]
+    assert found == [(f"O{n}", f"line {n}\nand more") for n in range(200)]
+
+
+def test_numbers_that_are_no_day_stay_text():
+    from ordermill.sources.workbook import date_text
+
+    assert date_text("42740") == "05-01-2017" and date_text("41278", from_1904=True) == "05-01-2017"
+    assert [date_text(t) for t in ("2958466", "1e300", "-1e9", "inf", "nan", "x")] == ["2958466", "1e300", "-1e9", "inf", "nan", "x"]
