@@ -3,9 +3,10 @@
 Some rules have fixed limits: a text with too few words, or with too many words inside repeated
 passages, fails everywhere. The others compare shares of a text (symbols, repeated lines,
 characters per word) with what is usual where it comes from. Mergeable quantile
-sketches are built per language and source in one aggregation; groups with few documents use the
-merged sketch of their language, and rare languages that of all documents. A share fails above
-the upper quartile plus a multiple of the spread between the quartiles, with a least allowance.
+sketches are built per language and source in one aggregation, and merged for each language and for
+all documents. A share fails above the upper quartile plus a multiple of the spread between the
+quartiles, with a least allowance for shares that are mostly zero. The fewer documents a group has, the
+more its limit leans on that of its language, and a rare language's on that of all documents.
 
 Where more than a quarter of a source is junk, its upper quartile is junk too. The limit is therefore
 held to what is usual in the language and in all documents, measured from the median. Only a source
@@ -25,9 +26,11 @@ from ordermill.operators.ranking import ensure_checkpoint_dir, join_null_safe
 
 WINDOW_WORDS = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
-SPREAD, MIN_GROUP = 4.0, 200
+SPREAD = 5.0
+#: With so many documents a group's own limit counts for half.
+HALF_TRUSTED = 50
 #: The least allowance above the upper quartile, for each adaptive share.
-ALLOWANCE = {"symbol_share": 0.05, "dup_line_share": 0.5, "chars_per_word": 6.0}
+ALLOWANCE = {"symbol_share": 0.05, "dup_line_share": 0.5, "chars_per_word": 0.5}
 SYMBOLS = re.compile(r"[#*$%&|<>]+")
 SPACE = re.compile(r"[ \t-\r]+")
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_lines long, n_repeat_words long"
@@ -104,14 +107,17 @@ def _limits(measured: DataFrame) -> DataFrame:
     languages = merged(groups.groupBy("language"))
     everything = languages.agg(*[F.kll_merge_agg_double(f"{m}_wide").alias(f"{m}_all") for m in ALLOWANCE])
     table = join_null_safe(groups, languages, ["language"]).crossJoin(F.broadcast(everything))  # one row
+    trust = lambda n: F.col(n) / (F.col(n) + HALF_TRUSTED)
+    blend = lambda n, own, wider: trust(n) * own + (1 - trust(n)) * wider
     limits = []
     for m, least in ALLOWANCE.items():
         quartiles = lambda of: [F.kll_sketch_get_quantile_double(of, F.lit(q)) for q in (0.25, 0.5, 0.75)]
         above = lambda usual, spread: usual + F.greatest(SPREAD * spread, F.lit(least))
-        sketch = (F.when(F.col("n") >= MIN_GROUP, F.col(m)).when(F.col("n_wide") >= MIN_GROUP, F.col(f"{m}_wide"))
-                  .otherwise(F.col(f"{m}_all")))
-        low, _, high = quartiles(sketch)
-        wide = [above(middle, middle - lower) for lower, middle, _ in map(quartiles, (f"{m}_wide", f"{m}_all"))]
-        usual = F.least(F.when(F.col("n_wide") >= MIN_GROUP, wide[0]), wide[1])
-        limits.append(F.least(above(high, high - low), F.greatest(usual, SPREAD * low + least)).alias(f"{m}_limit"))
+        group, wide, every = map(quartiles, (m, f"{m}_wide", f"{m}_all"))
+        own, language, overall = [above(high, high - low) for low, _, high in (group, wide, every)]
+        limit = blend("n", own, blend("n_wide", language, overall))
+        language, overall = [above(middle, middle - low) for low, middle, _ in (wide, every)]
+        usual = F.least(blend("n_wide", language, overall), overall)
+        low = blend("n", group[0], blend("n_wide", wide[0], every[0]))
+        limits.append(F.least(limit, F.greatest(usual, SPREAD * low + least)).alias(f"{m}_limit"))
     return table.select("language", "source", *limits)

@@ -5,8 +5,9 @@ element whose children have the largest sum of densities holds the main text. Th
 density on the way from it up to the body is the threshold: what hangs beside that way and is at
 least as dense belongs to the text too, the rest (link lists, stray captions) does not.
 
-Elements that are never main text are left out before any counting: by their tag, role, or a word
-in their class or id. Wrappers that hold an article, a main element or a level-one heading stay.
+Elements that are never main text are left out before any counting: by their tag, their role, or a
+class or id that names such a part and nothing else ("share-buttons", but not "share-price"). Wrappers
+that hold an article, a main element or a level-one heading stay.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ PAGE_WORDS = frozenset(
     "cookie cookies consent gdpr notice notices notification alert popup modal overlay newsletter subscribe "
     "subscription signup login share sharing social comment comments reply replies disqus respond related "
     "recommended widget form search pagination pager copyright disclaimer hidden".split())
+#: Words that say how or where a part is shown, not what it is about.
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box btn btns button buttons center col column container content count counts cta "
+    "fixed float global group header icon icons inner item items label left link links list main middle message "
+    "mobile outer page panel part placeholder post posts right row section site slot small space sticky stories "
+    "strip tab tabs text thread title tools top unit units view widget wrap wrapper zone".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CONTENT_MARKS = frozenset(("article", "main", "h1"))
 
@@ -69,6 +76,8 @@ class _Tree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(stack[-1])
         self.hinted.append(tag not in ("html", "body", "article", "main") and (tag == "form" or _hinted(attrs)))
+        if tag == "wbr":  # a place where a word may break, not a space
+            return
         if tag in VOID:
             self.pieces.append((len(self.tags) - 1, " "))
         else:
@@ -87,10 +96,15 @@ class _Tree(HTMLParser):
         self.pieces.append((self.open[-1], data))
 
 
+def _names_page_part(token: str) -> bool:
+    words = {w.lower() for w in WORDS.findall(token)}
+    return not words.isdisjoint(PAGE_WORDS) and words <= PAGE_WORDS | LAYOUT_WORDS
+
+
 def _hinted(attrs: list[tuple[str, str | None]]) -> bool:
     for name, value in attrs:
         if name in ("class", "id") and value:
-            if not PAGE_WORDS.isdisjoint(w.lower() for w in WORDS.findall(value)):
+            if any(_names_page_part(token) for token in value.split()):
                 return True
         elif name == "hidden" or name == "role" and value in PAGE_ROLES or name == "aria-hidden" and value == "true":
             return True

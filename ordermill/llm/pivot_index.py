@@ -3,7 +3,8 @@
 Reference vectors (pivots) are picked far apart from a bounded sample. Every vector is described
 by its nearest pivots in order; an inverted list per pivot holds the vectors that name it. Two
 vectors are compared if they share at least `min_shared` of their nearest pivots, at the list of
-the smallest pivot they share, and their cosine is verified in double precision.
+the smallest pivot they share, and their cosine is verified in double precision. Vectors of different
+lengths are never compared: each length has pivots of its own, or one list if it is rare.
 
 Long lists are cut into blocks that are compared two by two, so no task holds more than two
 blocks. A task returns how many copies each vector links to and a spanning forest, never the
@@ -48,11 +49,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, nearest:
     """One row per input row: id, n_links (other vectors linked directly) and component_id.
 
     Vectors link at a cosine of at least `threshold`. Null or zero vectors and those with null or
-    non-finite components link with nothing; vectors whose length is not the usual one link with
-    equal vectors only. component_id is the smallest id reachable over links, the row's own
-    included. `pivots` defaults to four times the root of the number of distinct vectors, up to
-    MAX_PIVOTS, fitted on SAMPLE_PER_PIVOT sampled vectors for each. Ids must be unique and not
-    null. Other columns are not carried.
+    non-finite components link with nothing, and so do vectors of different lengths. component_id is the
+    smallest id reachable over links, the row's own included. `pivots`, for each length, defaults to
+    four times the root of the number of distinct vectors, up to MAX_PIVOTS, fitted on SAMPLE_PER_PIVOT
+    sampled vectors for each. Up to BLOCK_ROWS vectors of a length are all compared. Ids must be unique
+    and not null. Other columns are not carried.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -61,27 +62,34 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, nearest:
     sound = rows.where(finite & F.exists("vector", lambda x: x != 0))
     classes = sound.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
 
-    n = classes.count()
-    pivots = pivots or min(MAX_PIVOTS, max(16, math.ceil(4 * math.sqrt(n))))
-    sample = [r[0] for r in classes.orderBy(F.xxhash64("id")).limit(pivots * SAMPLE_PER_PIVOT)
-              .select("vector").collect()]
-    if not sample:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"))
-    size = int(np.bincount([len(v) for v in sample]).argmax())
-    shared = spark.sparkContext.broadcast(
-        pick_pivots(unit(np.array([v for v in sample if len(v) == size])), pivots).T.copy())
+    sizes = classes.groupBy(F.size("vector").alias("size")).count().collect()  # one row for each length
+    chosen, first_list = {}, 0  # from a length to the number of its first list and its pivots
+    for size, n in sorted(sizes):
+        if n <= BLOCK_ROWS:
+            chosen[size] = first_list, None
+            first_list += nearest
+            continue
+        wanted = pivots or min(MAX_PIVOTS, max(16, math.ceil(4 * math.sqrt(n))))
+        sample = (classes.where(F.size("vector") == size).orderBy(F.xxhash64("id")).limit(wanted * SAMPLE_PER_PIVOT)
+                  .select("vector").collect())
+        chosen[size] = first_list, pick_pivots(unit(np.array([r[0] for r in sample])), wanted).T.copy()
+        first_list += wanted
+    shared = spark.sparkContext.broadcast(chosen)
 
     def describe(batches):
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.iloc[at:at + 1024]
-                likeness = unit(np.stack(part["vector"].to_numpy())) @ shared.value
-                first = np.argsort(-likeness, axis=1, kind="stable")[:, :nearest]
-                yield part.assign(pivots=list(first.astype(np.int32)))
-
-    described = (classes.where(F.size("vector") == size)
-                 .mapInPandas(describe, f"{_schema(classes)}, pivots array<int>").checkpoint())
+            for size, same in batch.groupby(batch["vector"].map(len)):
+                first_list, found = shared.value[size]
+                for at in range(0, len(same), 1024):
+                    part = same.iloc[at:at + 1024]
+                    if found is None:
+                        near = np.tile(np.arange(nearest), (len(part), 1))
+                    else:
+                        likeness = unit(np.stack(part["vector"].to_numpy())) @ found
+                        near = np.argsort(-likeness, axis=1, kind="stable")[:, :nearest]
+                    yield part.assign(pivots=list((first_list + near).astype(np.int32)))
+
+    described = classes.mapInPandas(describe, f"{_schema(classes)}, pivots array<int>").checkpoint()
     postings = described.withColumn("pivot", F.explode("pivots"))
     lists = postings.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     blocks = (postings.join(F.broadcast(lists), "pivot")  # one row per pivot

@@ -156,7 +156,8 @@ def spans(text: str, marginals: np.ndarray, least: float = 0.5) -> list[tuple[in
 
 def fit_spans(sample: DataFrame, steps: int = 40, fit_per_class: int = 300) -> SpanModel:
     """Fit on (label, text) rows. `sample` must be bounded: it is read several times, and a short
-    sketch of every text and the chains of fit_per_class documents of each class go to the driver.
+    sketch of every text and the chains of fit_per_class documents of each class go to the driver. Of
+    the terms, those in most toxic texts are weighed, MAX_TERMS at most.
 
     Without rows of both classes every text scores the share of label 1 (0.5 without any row).
     """

@@ -84,7 +84,7 @@ def test_components_of_chains_and_stars(spark):
 
 def test_vectors_link_as_brute_force_does(spark):
     rnd = np.random.default_rng(3)
-    centres = rnd.normal(size=(40, 24))
+    centres = rnd.normal(size=(120, 24))  # more rows than are compared without pivots
     rows = [c + rnd.normal(size=24) * rnd.choice([0.05, 0.3]) for c in centres for _ in range(20)]
     rows += [rows[0], rows[0] * 1e3]
     odd = [None, [0.0] * 24, [float("nan")] * 24, [None] * 24, [float("inf")] + [1.0] * 23, []]
@@ -97,5 +97,18 @@ def test_vectors_link_as_brute_force_does(spark):
     assert len(got) == len(data) and (got["n_links"][:len(rows)] <= links).all()
     assert got["n_links"][:len(rows)].sum() >= 0.97 * links.sum()
     assert (got["n_links"][len(rows):] == 0).all() and (got["component_id"][len(rows):] == got.index[len(rows):]).all()
+    kept = got[:len(rows)]
+    linked = components(len(rows), lambda i: np.flatnonzero(close[i]).tolist())
+    assert np.mean(kept["component_id"].to_numpy() == np.array(linked)) >= 0.97
     empty = near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"))
     assert empty.count() == 0
+
+
+def test_vectors_of_every_length_link(spark):
+    rnd = np.random.default_rng(4)
+    rows = [rnd.normal(size=8).tolist() for _ in range(50)]
+    rare = [1.0, 2.0, 3.0]
+    rows += [rare, [1.0, 2.0, 3.1], [1.1, 2.0, 3.0], [-1.0, 2.0, 0.0], [5.0], [7.0], [-1.0]]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicate_vectors(df).collect()}
+    assert [got[i] for i in range(50, 57)] == [(2, 50), (2, 50), (2, 50), (0, 53), (1, 54), (1, 54), (0, 56)]

@@ -47,6 +47,28 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_keeps_paragraphs_with_telling_names():
+    # made-up page: classes that name the paragraph's subject, and one that names a part of the page
+    page = """<body><nav><a href=1>Home</a></nav><article><h1>Markets</h1><p class="share-price">The share fell.</p>
+    <p id='form-letters'>Form letters were sent to inter<wbr>national owners.</p><div class="share-buttons">Post this</div>
+    <p class="comment-thread">First!</p></article></body>"""
+    assert main_text(page) == "Markets The share fell. Form letters were sent to international owners."
+
+
+def test_main_text_equals_the_article_it_was_built_from():
+    random_ = random.Random(8)
+    words = "river stone market letter window garden winter table paper engine".split()
+    said = lambda n: " ".join(random_.choice(words) for _ in range(n))
+    for _ in range(60):  # made-up pages
+        blocks = [said(random_.randint(8, 60)) for _ in range(random_.randint(2, 12))]
+        inner = "".join(random_.choice(["<p>{}</p>", "<p class='lead-story'>{}", "<blockquote>{}</blockquote>"]).format(b) for b in blocks)
+        around = [f"<nav>{''.join(f'<a href=#>{said(1)}</a>' for _ in range(9))}</nav>", f"<aside>{said(9)}</aside>",
+                  f"<div class='ad'>{said(12)}</div>", f"<div id='comments'><p>{said(40)}</p></div>", f"<footer>{said(5)}</footer>"]
+        cut = random_.randint(0, len(around))
+        holder = random_.choice(["<article>{}</article>", "<main><div>{}</div></main>", "<div class='story'>{}</div>"])
+        assert main_text("<body>" + "".join(around[:cut]) + holder.format(inner) + "".join(around[cut:])) == " ".join(blocks)
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es", "block")]
     urls = ["http://a.EXAMPLE.com/en/1?x", "https://www.example.com/en/", "http://example.com", "http://x.com/y", "ftp://b.net/esp#t",
@@ -99,6 +121,15 @@ def test_a_source_that_is_one_third_junk_loses_it(spark, clean_elsewhere):
     assert dropped == set(range(0, 600, 3))
 
 
+def test_word_lengths_are_judged_by_the_source(spark):
+    random_ = random.Random(9)
+    text = lambda sizes: " ".join("".join(random_.choice("abcdefgh") for _ in range(random_.choice(sizes))) for _ in range(60))
+    rows = [(i, text([3, 4, 5, 6]), "en", "news") for i in range(400)] + [(1000 + i, text([8, 9, 10, 12]), "de", "law") for i in range(400)]
+    rows += [(2000, text([8, 9, 10, 12]), "en", "news"), (2001, text([18, 19, 25]), "de", "law"), (2002, text([4, 5]), "en", "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in apply_rules(docs).where("not kept").collect()} == {2000, 2001}
+
+
 def test_chain_marginals_equal_enumeration():
     random_ = np.random.default_rng(0)
     weights, pairs = random_.normal(size=7), random_.normal(size=(2, 2))
