@@ -34,8 +34,8 @@ def flag_duplicates(x: DataFrame) -> DataFrame:
     """Add dup_key and dup_amount: the row is not the first arrival of its key (and sales).
 
     Requires _sales_x (exact sales). The first of a key is also the first of its (key, sales)
-    group, so the key-level firsts are derived from the smaller per-amount result. Both are
-    hash aggregations of the packed arrival code.
+    group, so the key-level firsts are derived from the smaller per-amount result. Both combine rows
+    before the shuffle.
     """
     key = list(BUSINESS_KEY)
     x = with_arrival_code(x)

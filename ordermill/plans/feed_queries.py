@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import audit, clean, feed, reports
 from ordermill.operators.rules import CATEGORY_HINT_DEFAULT
-from ordermill.schemas import ROW_UID
 from ordermill.sources.tables import read_merged_feed, read_table
 
 
@@ -157,7 +156,3 @@ def quarantine_by_reason(spark, tables_dir):
     """Per file and drop reason, the rows cleaning sets aside and the sales they carry."""
     from ordermill.operators.reconcile import quarantine_by_reason as report
     return report(clean.cleaning_outcome(merged_feed(spark, tables_dir)))
-
-
-def drop_row_tag(df: DataFrame) -> DataFrame:
-    return df.drop(ROW_UID) if ROW_UID in df.columns else df

@@ -282,3 +282,35 @@ def test_numbers_that_are_no_day_stay_text():
 
     assert date_text("42740") == "05-01-2017" and date_text("41278", from_1904=True) == "05-01-2017"
     assert [date_text(t) for t in ("2958466", "1e300", "-1e9", "inf", "nan", "x")] == ["2958466", "1e300", "-1e9", "inf", "nan", "x"]
+
+
+def test_a_stopped_run_goes_on_after_its_finished_steps(spark, tmp_path, monkeypatch):
+    """The made-up landing is read once, though the run stops twice."""
+    from ordermill.plans import etl
+    from ordermill.sinks.warehouse_store import CUSTOMER_MART, Warehouse
+
+    _put(str(tmp_path), "in/a_2017-01.csv", "\n".join([HEADER_A, "1|O1|05-01-2017|08-01-2017|C1|P1|10.5|2|0.1|1.25|x"]).encode())
+    started = []
+
+    def counted(name, stop):
+        work = getattr(etl, name)
+
+        def step(*args, **kwargs):
+            started.append(name)
+            if stop and started.count(name) == 1:
+                raise RuntimeError("stopped")
+            return work(*args, **kwargs)
+        monkeypatch.setattr(etl, name, step)
+
+    for name, stop in (("audit_landed_files", False), ("clean_and_quarantine", False), ("load_into", True), ("publish_marts", True)):
+        counted(name, stop)
+    run = lambda: etl.run_order_etl(spark, str(tmp_path / "in"), str(tmp_path / "warehouse"))
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            run()
+    run()
+    mart = Warehouse(spark, str(tmp_path / "warehouse")).read(CUSTOMER_MART)
+    assert [r["total_sales"] for r in mart.collect()] == [10.5]
+    assert started == ["audit_landed_files", "clean_and_quarantine", "load_into", "load_into", "publish_marts", "publish_marts"]
+    run()
+    assert started[6:] == ["audit_landed_files", "clean_and_quarantine", "load_into", "publish_marts"]

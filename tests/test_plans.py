@@ -1,5 +1,5 @@
 """Physical plan checks: no Python in the audit and cleaning path, no window over the feed,
-hash aggregation for first-arrival picks, and column pruning at the scan."""
+and column pruning at the scan."""
 
 from __future__ import annotations
 
