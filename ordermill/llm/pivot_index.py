@@ -6,8 +6,9 @@ vectors are compared if they share at least `min_shared` of their nearest pivots
 the smallest pivot they share, and their cosine is verified in double precision. Vectors of different
 lengths are never compared: each length has pivots of its own, or one list if it is rare.
 
-Long lists are cut into blocks that are compared two by two, so no task holds more than two
-blocks. A task returns how many copies each vector links to and a spanning forest, never the
+The list of a pivot that very many vectors name is split by their further pivots: two vectors that
+are to be compared there share one of these as well. Long lists are cut into blocks that are compared
+two by two, so no task holds more than two blocks. A task returns how many copies each vector links to and a spanning forest, never the
 pairs. Equal vectors are merged first and counted as copies.
 """
 
@@ -25,6 +26,9 @@ from ordermill.operators.ranking import ensure_checkpoint_dir
 
 MAX_PIVOTS, SAMPLE_PER_PIVOT = 4096, 4
 BLOCK_ROWS = 2048
+#: Lists of more blocks are split by a second pivot. This changes the work, never the links.
+SPLIT_BLOCKS = 4
+NO_PIVOT = -1
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -90,18 +94,24 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, nearest:
                     yield part.assign(pivots=list((first_list + near).astype(np.int32)))
 
     described = classes.mapInPandas(describe, f"{_schema(classes)}, pivots array<int>").checkpoint()
+    needed = min(min_shared, nearest)
     postings = described.withColumn("pivot", F.explode("pivots"))
     lists = postings.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    blocks = (postings.join(F.broadcast(lists), "pivot")  # one row per pivot
+    further = F.filter("pivots", lambda p: p > F.col("pivot"))
+    whole = F.lit(needed < 2) | (F.col("blocks") <= SPLIT_BLOCKS)
+    postings = (postings.join(F.broadcast(lists), "pivot")  # one row per pivot
+                .withColumn("second", F.explode(F.when(whole, F.array(F.lit(NO_PIVOT))).otherwise(further))).drop("blocks"))
+    lists = postings.groupBy("pivot", "second").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    blocks = (postings.join(lists, ["pivot", "second"])
               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+              .select("pivot", "second", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                       "block", "id", "copies", "vector", "pivots"))
 
     def compare(key, group):
-        return _linked_in_blocks(group, key[0], key[1] == key[2], threshold, min(min_shared, nearest))
+        return _linked_in_blocks(group, key[0], key[1], key[2] == key[3], threshold, needed)
 
-    found = (blocks.groupBy("pivot", "low", "high")
+    found = (blocks.groupBy("pivot", "second", "low", "high")
              .applyInPandas(compare, "id long, links long, root long").checkpoint())
     components = smallest_reachable(found, "id", "root")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -117,9 +127,12 @@ def _schema(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
-def _linked_in_blocks(group: pd.DataFrame, pivot: int, one_block: bool, threshold: float,
+def _linked_in_blocks(group: pd.DataFrame, pivot: int, second: int, one_block: bool, threshold: float,
                       min_shared: int) -> pd.DataFrame:
-    """Links between two blocks of a pivot's list: id, copies linked, smallest id joined here."""
+    """Links between two blocks of a pivot's list: id, copies linked, smallest id joined here.
+
+    In a list split by a second pivot, these are the links of vectors that share no pivot between the two.
+    """
     group = group.sort_values("id", ignore_index=True)
     ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
     vectors, near = unit(np.stack(group["vector"].to_numpy())), np.stack(group["pivots"].to_numpy())
@@ -132,11 +145,12 @@ def _linked_in_blocks(group: pd.DataFrame, pivot: int, one_block: bool, threshol
     rows, columns = close.any(1), close.any(0)
     left, right, close = left[rows], right[columns], close[rows][:, columns]
     common = np.zeros(close.shape, np.int8)
+    earlier = lambda p: (p < max(pivot, second)) & (p != pivot)
     for p in near[left].T:
         for q in near[right].T:
             same = p[:, None] == q[None, :]
             common += same
-            close &= ~(same & (p < pivot)[:, None])  # found at that smaller pivot's list
+            close &= ~(same & earlier(p)[:, None])  # found in the list of that smaller pivot
     close &= common >= min_shared
     links = np.zeros(len(ids), np.int64)
     links[left] += close @ copies[right]

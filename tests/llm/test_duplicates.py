@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from ordermill.llm import pivot_index
 from ordermill.llm.components import smallest_reachable
 from ordermill.llm.pivot_index import near_duplicate_vectors
 from ordermill.llm.simhash import _spanning_links, drop_near_duplicates, near_duplicates, text_fingerprint
@@ -104,6 +105,19 @@ def test_vectors_link_as_brute_force_does(spark):
     assert empty.count() == 0
 
 
+def test_splitting_long_lists_changes_no_link(spark, monkeypatch):
+    rnd = np.random.default_rng(6)
+    centres = rnd.normal(size=(60, 16))
+    rows = [(c + rnd.normal(size=16) * 0.2).tolist() for c in centres for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>").checkpoint()
+    results = []
+    for block_rows, split_blocks in ((2048, 4), (2048, 0), (100, 1)):
+        monkeypatch.setattr(pivot_index, "BLOCK_ROWS", block_rows)
+        monkeypatch.setattr(pivot_index, "SPLIT_BLOCKS", split_blocks)
+        results.append(sorted(tuple(r) for r in near_duplicate_vectors(df).collect()))
+    assert results[0] == results[1] == results[2] and sum(r[1] for r in results[0]) > 10_000
+
+
 def test_vectors_of_every_length_link(spark):
     rnd = np.random.default_rng(4)
     rows = [rnd.normal(size=8).tolist() for _ in range(50)]
