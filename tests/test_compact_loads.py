@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from feed_builders import feed_rows
@@ -39,7 +40,11 @@ def test_cleaning_compares_only_repeated_keys_and_ends_the_same(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_unseen_rows_leaves_out_staged_keys_null_keys_too(spark):
-    rows = stored(spark.createDataFrame([("a", "x"), ("b", None), (None, None), ("c", "x")], "order_id string, product_id string"))
-    table = spark.createDataFrame([("a", "x"), (None, None), ("b", "")], "order_id string, product_id string")
-    assert sorted(r[0] for r in wh.unseen_rows(rows, table, ("order_id", "product_id")).collect()) == ["b", "c"]
+@pytest.mark.parametrize("known, unseen", [([("a", "x"), (None, None), ("b", "")], ["b", "c", "c"]),
+                                           ([("a", "x"), (None, None), ("b", None)], ["c", "c"]),
+                                           ([(None, None)], ["a", "b", "c", "c"])])
+def test_unseen_rows_of_new_and_of_repeated_loads(spark, known, unseen):
+    columns = "order_id string, product_id string"
+    rows = stored(spark.createDataFrame([("a", "x"), ("b", None), (None, None), ("c", "x"), ("c", "x")], columns))
+    got = wh.unseen_rows(rows, spark.createDataFrame(known, columns), ("order_id", "product_id"))
+    assert sorted(r[0] for r in got.collect()) == unseen
