@@ -4,15 +4,16 @@ compressed. The order lines are made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from feed_builders import feed_rows
-from ordermill.operators import clean
+from ordermill.operators import clean, ranking
 from ordermill.operators import warehouse as wh
 from ordermill.operators.feed import normalize_null_tokens, tag_rows
-from ordermill.schemas import RAW_FEED
+from ordermill.schemas import RAW_FEED, STAGING
 from ordermill.sinks.warehouse_store import stored
 
 LANDED = {"f0.csv": dt.datetime(2017, 1, 3, 9), "f1.csv": dt.datetime(2017, 2, 3, 9)}
@@ -48,3 +49,33 @@ def test_unseen_rows_of_new_and_of_repeated_loads(spark, known, unseen):
     rows = stored(spark.createDataFrame([("a", "x"), ("b", None), (None, None), ("c", "x"), ("c", "x")], columns))
     got = wh.unseen_rows(rows, spark.createDataFrame(known, columns), ("order_id", "product_id"))
     assert sorted(r[0] for r in got.collect()) == unseen
+
+
+def test_unseen_rows_are_picked_without_a_shuffle_whatever_their_number(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_SENT_HASHES", 1)  # as if the keys were too many to be sent
+    rows = wh.stored_with_tags(spark.range(300).selectExpr("string(id) order_id", "'x' product_id", "repeat('long', 9) note"))
+    known = spark.range(100, 250).selectExpr("string(id) order_id", "'x' product_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        got = wh.unseen_rows(rows, known, ("order_id", "product_id"))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert sorted(int(r["order_id"]) for r in got.collect()) == [*range(100), *range(250, 300)]
+
+
+def test_reload_compares_whole_lines_only_where_contents_differ(spark):
+    def staging(*changed):
+        lines = [dict(order_id=f"O{i}", product_id=None, row_id=i, city="A", state=None, sales=Decimal(i)) for i in range(50)]
+        for at, change in changed:
+            lines[at] |= change
+        names = [f.name for f in STAGING.fields]
+        return stored(spark.createDataFrame([tuple(line.get(n) for n in names) for line in lines if line], STAGING))
+
+    before = staging()
+    after = staging((1, dict(city=None, state="A")), (2, dict(sales=Decimal(9))), (3, dict(row_id=99)), (4, dict(order_id="new")))
+    old, new = wh._differing(before, after, ["city", "state", "sales"])
+    assert (old.count(), new.count()) == (3, 2)
+    got = {r["order_id"]: (r["change"], r["changed_columns"]) for r in wh.reloaded_lines(before, after).collect()}
+    assert got == {"O1": ("changed", ["city", "state"]), "O2": ("changed", ["sales"]), "O4": ("removed", [])}
