@@ -113,3 +113,12 @@ def test_pipeline(spark, data_dir):
     assert 0 < out.select("doc_id").distinct().count() < whole.count()
     same = out.join(whole.select("doc_id", F.col("text").alias("raw")), "doc_id")
     assert same.where(~F.col("text").eqNullSafe(F.coalesce("raw", F.lit("")))).count() == 0
+
+
+def test_a_conversation_reads_the_same_whichever_way_its_turns_are_put_in_order(spark):
+    # made-up chat; its repeated rows count once, so six rows are three turns
+    said = [("a", 1, "system", "Be brief."), ("a", 2, "user", "Hello"), ("a", 3, "assistant", "Hi")] * 2
+    turns = spark.createDataFrame(said, "conv_id string, turn int, role string, text string")
+    in_one_group, numbered = (sorted(map(str, rotate_perspectives(turns, turns_per_part=n, repeated_turns=1).collect()))
+                              for n in (100, 5))
+    assert len(in_one_group) == 2 and numbered == in_one_group
