@@ -207,6 +207,19 @@ def test_unusual_names_line_breaks_and_damaged_files(spark, tmp_path_factory):
         "damaged.zip": "corrupt", "cut.xlsx": "corrupt"}
 
 
+def test_a_workbook_is_parsed_once(tmp_path, monkeypatch):
+    import pandas as pd
+
+    from ordermill.sources import workbook
+
+    _put(str(tmp_path), "made_up.xlsx", _xlsx([["Order ID", "Sales"], ["O1", "2"], ["O2", None]], True))
+    parsed, sheet_rows = [], workbook.first_sheet_rows
+    monkeypatch.setattr(workbook, "first_sheet_rows", lambda zf: parsed.append(zf) or sheet_rows(zf))
+    rows = pd.concat(workbook._parse_batches([pd.DataFrame({"path": [f"{tmp_path}/made_up.xlsx"]})]))
+    assert rows[["order_id", "sales"]].values.tolist() == [["O1", "2"], ["O2", None]]
+    assert len(parsed) == 1
+
+
 def test_export_reads_back_exactly(spark, tmp_path):
     from ordermill.sinks.reports import export_csv, read_csv_export
 
