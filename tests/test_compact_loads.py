@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feed_builders import feed_rows
-from ordermill.operators import clean, ranking
+from ordermill.operators import audit, clean, ranking
 from ordermill.operators import warehouse as wh
-from ordermill.operators.feed import normalize_null_tokens, tag_rows
+from ordermill.operators.feed import normalize_null_tokens, tag_rows, with_exact_amounts
+from ordermill.plans import warehouse_queries
 from ordermill.schemas import RAW_FEED, STAGING
-from ordermill.sinks.warehouse_store import stored
+from ordermill.sinks import warehouse_store
+from ordermill.sinks.warehouse_store import STAGING_TABLE, Warehouse, scratch_root, stored
 
 LANDED = {"f0.csv": dt.datetime(2017, 1, 3, 9), "f1.csv": dt.datetime(2017, 2, 3, 9)}
 
@@ -41,6 +43,26 @@ def test_cleaning_compares_only_repeated_keys_and_ends_the_same(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_the_audit_compares_only_repeated_keys_and_ends_the_same(spark, monkeypatch):
+    feed = with_exact_amounts(_feed(spark))
+    columns = ("row_id", "source_file", "line_no", "dup_key", "dup_amount")
+    expected = sorted(map(str, audit.compared_duplicates(feed).select(*columns).collect()))
+    compared, compare = [], audit.compared_duplicates
+    monkeypatch.setattr(audit, "compared_duplicates", lambda x: compared.append(x.count()) or compare(x))
+    assert sorted(map(str, audit.flag_duplicates(feed).select(*columns).collect())) == expected
+    assert compared == [38]
+
+
+def test_a_load_writes_its_new_rows_once(spark, monkeypatch):
+    store = Warehouse(spark, scratch_root(spark, "written-once")).ensure()
+    clean_rows = wh.stored_with_tags(clean.clean_feed(_feed(spark)))
+    written, write = [], warehouse_store.write_part
+    monkeypatch.setattr(warehouse_store, "write_part", lambda folder, rows: written.append(rows.columns) or write(folder, rows))
+    warehouse_queries.stage_batch(store, clean_rows)
+    assert store.read(STAGING_TABLE).count() == clean_rows.count()
+    assert sum("product_name" in columns for columns in written) == 1
+
+
 @pytest.mark.parametrize("known, unseen", [([("a", "x"), (None, None), ("b", "")], ["b", "c", "c"]),
                                            ([("a", "x"), (None, None), ("b", None)], ["c", "c"]),
                                            ([(None, None)], ["a", "b", "c", "c"])])
