@@ -197,6 +197,12 @@ def test_unusual_names_line_breaks_and_damaged_files(spark, tmp_path_factory):
     _put(root, "cut.xlsx", cut.getvalue())
 
     got = ingest_landing(spark, root, str(tmp_path_factory.mktemp("run3")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = got.feed.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [_file_path" in plan
     rows = {(r["source_file"], r["order_id"]): r for r in got.feed.collect()}
     assert rows["orders march.csv", "O1"]["product_name"] == "two\nlines"
     assert rows["orders march.csv", "O2"]["line_no"] == 2
