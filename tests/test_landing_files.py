@@ -333,3 +333,20 @@ def test_a_stopped_run_goes_on_after_its_finished_steps(spark, tmp_path, monkeyp
     assert started == ["audit_landed_files", "clean_and_quarantine", "load_into", "load_into", "publish_marts", "publish_marts"]
     run()
     assert started[6:] == ["audit_landed_files", "clean_and_quarantine", "load_into", "publish_marts"]
+
+
+def test_even_rows_are_parsed_as_a_whole_and_alike(tmp_path, monkeypatch):
+    """The order lines are made up for the test."""
+    from ordermill.sources import delimited
+
+    path = tmp_path / "orders.csv"
+    path.write_bytes('order_id|sales\r\n\r\n"O|1"|5\r\nO "2"|\r\n"say ""é"""|"a\nb"\r\n'.encode("cp1252"))
+    read = [str(path), 0, path.stat().st_size, delimited.PIECE_BYTES, False]
+    assert delimited._even_rows(path.read_bytes(), 2) is not None
+    assert delimited._even_rows(b"O1|5\r\nO2\r\n", 2) is None
+    [whole] = delimited._read_piece(*read)
+    monkeypatch.setattr(delimited, "_even_rows", lambda data, width: None)
+    [one_by_one] = delimited._read_piece(*read)
+    assert whole["order_id"].tolist() == ["O|1", 'O "2"', 'say "é"']
+    assert whole.astype(object).where(whole.notna(), None).values.tolist() == \
+        one_by_one.astype(object).where(one_by_one.notna(), None).values.tolist()
